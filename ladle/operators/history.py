@@ -92,6 +92,15 @@ def member_history(history: DataFrame | None, snapshots: DataFrame, parent: str,
     snapshot, with the closing time and the closed version's values.
     """
     tracked = list(tracked)
+    is_open = F.col(end_col) == ts_literal(open_end)
+    if history is not None:
+        # Snapshots at or before a parent's last recorded change were applied
+        # already (a replayed run); applying them again would rewrite history.
+        applied = history.groupBy(parent).agg(
+            F.greatest(F.max(start_col), F.max(F.when(~is_open, F.col(end_col)))).alias("__seen"))
+        snapshots = (snapshots.join(applied, parent, "left")
+                     .where(F.col("__seen").isNull() | (F.col(ts_col) > F.col("__seen")))
+                     .drop("__seen"))
     snap_w = Window.partitionBy(parent).orderBy(ts_col)
     seq = snapshots.select(parent, ts_col, members_col,
                            F.row_number().over(snap_w).alias("__idx"),
@@ -107,7 +116,6 @@ def member_history(history: DataFrame | None, snapshots: DataFrame, parent: str,
               .select(parent, "__idx", child, *[F.col(f"__f.{t}").alias(t) for t in tracked],
                       F.col("__f.__start").alias("__start"), F.col("__f.__next").alias("__next"),
                       F.lit(None).cast("long").alias("id")))
-    is_open = F.col(end_col) == ts_literal(open_end)
     if history is not None:
         first_snap = seq.where(F.col("__idx") == 1).select(parent, F.col(ts_col).alias("__next"))
         open_prior = history.where(is_open).join(first_snap.select(parent), parent, "left_semi")

@@ -3,27 +3,63 @@
 A job that keeps state (a dimension, a mart, a cursor table, a pending list)
 writes each next state to a new folder and reads it back, which both cuts
 the plan's lineage and survives lost executors: later runs read files, not a
-recomputation.  Folders live under the session's checkpoint root.
+recomputation.  A version counts once its manifest entry is written, after
+its data; a job restarted after a crash reads the last committed version of
+each table and never sees a half-written one.  Folders live under the
+session's checkpoint root.
 """
 
 from __future__ import annotations
 
-import itertools
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-_seq = itertools.count()
+_MANIFEST_SCHEMA = "name string, path string, seq long"
 
 
 class StateStore:
-    """Versioned table states of one job run, under a folder of its own."""
+    """Versioned table states of one job, under a folder of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[str, tuple[int, str]] = {}
+        self._seq = 0
+        self._recover()
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path)
+
+    def _recover(self) -> None:
+        """Read the manifest of an earlier run of the same job, if any."""
+        manifest = f"{self.root}/_manifest"
+        if not self._exists(manifest):
+            return
+        rows = self.spark.read.parquet(manifest).groupBy("name").agg(
+            F.max(F.struct("seq", "path")).alias("m")).collect()
+        for r in rows:
+            self._latest[r["name"]] = (r["m"]["seq"], r["m"]["path"])
+            self._seq = max(self._seq, r["m"]["seq"])
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table state and return it read back from its files."""
-        path = f"{self.root}/{name}/v{next(_seq):06d}"
+        """Write a table state, commit it, and return it read back from its files."""
+        self._seq += 1
+        path = f"{self.root}/{name}/v{self._seq:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(name, path, self._seq)], _MANIFEST_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
+        self._latest[name] = (self._seq, path)
         return self.spark.read.parquet(path)
+
+    def get(self, name: str) -> DataFrame | None:
+        """The last committed state of a table, or None before its first save."""
+        if name not in self._latest:
+            return None
+        return self.spark.read.parquet(self._latest[name][1])
+
+    def names(self) -> list[str]:
+        return sorted(self._latest)
