@@ -58,9 +58,18 @@ def tier_index(rating_sum: Column, rating_count: Column, tiers=PAYOUT_TIERS) ->
     return F.when(rating_count > 0, expr)
 
 
+def pick_tier(index: Column, values: list[Column]) -> Column:
+    """The value of a tier index; NULL when there is no tier.
+
+    The NULL case is spelled out: ``element_at`` with a NULL position is not
+    reliably NULL once the optimizer has rewritten the expression.
+    """
+    return F.when(index.isNotNull(), F.element_at(F.array(*values), index + 1))
+
+
 def tier_share(index: Column, tiers=PAYOUT_TIERS) -> Column:
     """The payout share of a tier index, as DECIMAL(4,2)."""
-    return F.element_at(F.array(*[dec(s).cast(SHARE) for _, s, _ in tiers]), index + 1)
+    return pick_tier(index, [dec(s).cast(SHARE) for _, s, _ in tiers])
 
 
 def tier_payout(order_sum: Column, tier: int, tiers=PAYOUT_TIERS,

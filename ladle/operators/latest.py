@@ -44,6 +44,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return picked.select(*[_q(k) for k in keys], *[F.col(f"__pick.`{c}`").alias(c) for c in keep])
 
 
+# Order versions are ranked by update time, then status; versions still tied
+# (distinct rows captured in the same instant) are ranked by these fields so
+# that every job picks the same version.  Greatest wins, NULL lowest.
+ORDER_VERSION_RANK = ("update_ts", "final_status", "date", "user.id", "restaurant.id", "cost",
+                      "payment")
+
+
 def latest_order_versions(order_docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each order's latest version: greatest update_ts, ties to greatest final_status."""
-    return latest_per_key(order_docs, ["_id"], [F.col("update_ts"), F.col("final_status")], keep)
+    return latest_per_key(order_docs, ["_id"], [F.col(c) for c in ORDER_VERSION_RANK], keep)

@@ -12,7 +12,9 @@ _LATEST_ORDERS = """
 latest_orders AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT o.*, row_number() OVER (PARTITION BY _id
-      ORDER BY update_ts DESC NULLS LAST, final_status DESC NULLS LAST) AS rn
+      ORDER BY update_ts DESC NULLS LAST, final_status DESC NULLS LAST, date DESC NULLS LAST,
+               "user".id DESC NULLS LAST, restaurant.id DESC NULLS LAST, cost DESC NULLS LAST,
+               payment DESC NULLS LAST) AS rn
     FROM order_docs o) WHERE rn = 1)"""
 
 _RESTAURANT_VERSIONS = """
@@ -87,7 +89,10 @@ priced AS (
     CASE WHEN s.rcnt = 0 THEN NULL
          WHEN s.rsum < 4 * s.rcnt THEN 100 WHEN 2 * s.rsum < 9 * s.rcnt THEN 150
          WHEN 10 * s.rsum < 49 * s.rcnt THEN 175 ELSE 200 END AS floor_amount
-  FROM courier_orders o JOIN month_stats s USING (courier_id, settlement_year, settlement_month)),
+  FROM courier_orders o JOIN month_stats s
+    ON s.courier_id IS NOT DISTINCT FROM o.courier_id
+   AND s.settlement_year IS NOT DISTINCT FROM o.settlement_year
+   AND s.settlement_month IS NOT DISTINCT FROM o.settlement_month),
 payouts AS (
   SELECT *, CASE WHEN sum IS NOT NULL AND share IS NOT NULL
                  THEN greatest(sum * share, floor_amount) END AS payout

@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ladle.functions.calendar import minutes_between
-from ladle.functions.money import (amount, courier_reward, processing_fee, tier_index,
-                                   tier_payout, tier_share)
+from ladle.functions.calendar import micros_between, minutes_between
+from ladle.functions.money import (amount, courier_reward, pick_tier, processing_fee,
+                                   tier_index, tier_payout, tier_share)
 from ladle.operators.incremental import from_previous_month, previous_month_start
 from ladle.operators.merge import replace_window
 from ladle.operators.store import StateStore
@@ -57,8 +57,7 @@ def build_ledger(courier_orders: DataFrame, couriers: DataFrame,
         F.sum("tip_sum").alias("__tips"),
         *candidates)
     tier = tier_index(F.col("__rsum"), F.col("__rcnt"), tiers)
-    order_sum = F.element_at(F.array(*[F.col(f"__p{i}").cast(AMOUNT) for i in range(len(tiers))]),
-                             tier + 1)
+    order_sum = pick_tier(tier, [F.col(f"__p{i}").cast(AMOUNT) for i in range(len(tiers))])
     ledger = agg.select(
         *PERIOD, "orders_count", amount(F.col("__total")).alias("orders_total_sum"), "rate_avg",
         processing_fee(F.col("__total")).alias("order_processing_fee"),
@@ -74,12 +73,14 @@ def build_order_payouts(courier_orders: DataFrame, tiers=PAYOUT_TIERS) -> DataFr
     o = _periodised(courier_orders)
     stats = o.groupBy(*PERIOD).agg(F.sum("rate").alias("__rsum"), F.count("rate").alias("__rcnt"),
                                    F.avg("rate").cast("double").alias("rate_avg"))
-    j = o.join(stats, PERIOD)
+    # Null-safe: orders without a placement time form their own period.
+    s = stats.select(*[F.col(c).alias(f"__{c}") for c in PERIOD], "__rsum", "__rcnt", "rate_avg")
+    j = o.join(s, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in PERIOD])
     tier = tier_index(F.col("__rsum"), F.col("__rcnt"), tiers)
-    payouts = F.array(*[tier_payout(F.col("sum"), i, tiers) for i in range(len(tiers))])
+    payouts = [tier_payout(F.col("sum"), i, tiers) for i in range(len(tiers))]
     return j.select("order_key", "courier_id", "settlement_year", "settlement_month", "sum",
                     "rate_avg", tier_share(tier, tiers).alias("tier_share"),
-                    F.element_at(payouts, tier + 1).alias("payout"))
+                    pick_tier(tier, payouts).alias("payout"))
 
 
 def refresh_ledger(stored: DataFrame, courier_orders: DataFrame, couriers: DataFrame,
@@ -120,9 +121,18 @@ def delivery_minutes(deliveries: DataFrame) -> DataFrame:
 
 
 def build_courier_performance(deliveries: DataFrame) -> DataFrame:
-    d = delivery_minutes(deliveries)
+    """Per courier and month of delivery: volume, mean minutes, ratings and tips.
+
+    The mean duration is the exact sum of microseconds over the count, divided
+    once, so it does not depend on the order in which tasks add partial sums.
+    """
+    d = deliveries.select(
+        "courier_id", F.year("delivery_ts").cast("int").alias("year"),
+        F.month("delivery_ts").cast("int").alias("month"),
+        micros_between(F.col("order_ts"), F.col("delivery_ts")).alias("micros"), "rate", "tip_sum")
+    mean_minutes = F.sum("micros").cast("double") / F.count("micros") / 60_000_000.0
     return d.groupBy("courier_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.avg("minutes").alias("avg_minutes"),
+        F.count(F.lit(1)).alias("deliveries"), mean_minutes.alias("avg_minutes"),
         F.count("rate").alias("rated"), F.avg("rate").cast("double").alias("avg_rate"),
         amount(F.sum("tip_sum")).alias("tips"))
 
