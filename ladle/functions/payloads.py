@@ -8,7 +8,7 @@ invalid payload parses to NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ladle.functions.calendar import parse_second_text
 from ladle.schemas import MONEY
@@ -43,9 +43,8 @@ def is_array(v: Column, path: str) -> Column:
 
 
 def is_number(v: Column, path: str) -> Column:
-    k = kind(v, path)
-    return F.coalesce((k == F.lit(_INTEGER)) | k.startswith("DECIMAL")
-                      | (k == F.lit("DOUBLE")) | (k == F.lit("FLOAT")), F.lit(False))
+    # One kind lookup, one pattern: the lookup is the costly part.
+    return F.coalesce(kind(v, path).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
 
 
 def integer(v: Column, path: str, type_: str = "bigint") -> Column:
@@ -63,30 +62,36 @@ def money(v: Column, path: str) -> Column:
 
 
 def array(v: Column, path: str) -> Column:
-    return F.when(is_array(v, path), F.try_variant_get(v, path, "array<variant>"))
+    """An array field as ARRAY<VARIANT>; NULL when absent or not an array.
 
+    The typed extraction itself fails (to NULL) on anything but an array, so
+    no schema of the array's contents is ever rendered."""
+    return F.try_variant_get(v, path, "array<variant>")
 
-def bonus_transaction_fields(v: Column) -> dict[str, Column]:
-    """Typed fields and the status of a parsed bonus-transaction payload.
 
-    ``v`` is the payload parsed by :func:`parse`.  status: 'ok' when it is a
-    JSON object with an integer user_id, a string order_id and an array
-    product_payments; 'bad_json' when it is not a JSON object;
-    'missing_field' otherwise.
+def type_bonus_transactions(df: DataFrame, v: str = "__v") -> DataFrame:
+    """Add typed fields and the status of a parsed bonus-transaction payload.
+
+    ``v`` names the column holding the payload parsed by :func:`parse`.
+    status: 'ok' when it is a JSON object with an integer user_id, a string
+    order_id and an array product_payments; 'bad_json' when it is not a
+    JSON object; 'missing_field' otherwise.  Fields are extracted once, in
+    one projection, and the status is derived from them in the next.
     """
-    user_id = integer(v, "$.user_id")
-    order_id = string(v, "$.order_id")
-    payments = array(v, "$.product_payments")
-    status = (F.when(~is_object(v), F.lit("bad_json"))
-              .when(user_id.isNull() | order_id.isNull() | payments.isNull(), F.lit("missing_field"))
-              .otherwise(F.lit("ok")))
-    return {
-        "status": status,
-        "user_id": user_id,
-        "order_id": order_id,
-        "order_date": parse_second_text(string(v, "$.order_date")),
-        "payments": payments,
-    }
+    p = F.col(v)
+    fields = df.select(
+        "*", integer(p, "$.user_id").alias("user_id"), string(p, "$.order_id").alias("order_id"),
+        parse_second_text(string(p, "$.order_date")).alias("order_date"),
+        array(p, "$.product_payments").alias("payments"))
+    complete = (F.col("user_id").isNotNull() & F.col("order_id").isNotNull()
+                & F.col("payments").isNotNull())
+    # The root's kind is only looked at for rows already missing a field:
+    # rendering the schema of a whole payload is the costly part.
+    status = (F.when(p.isNull(), F.lit("bad_json"))
+              .when(complete, F.lit("ok"))
+              .when(is_object(p), F.lit("missing_field"))
+              .otherwise(F.lit("bad_json")))
+    return fields.withColumn("status", status).withColumn("n_lines", F.size("payments"))
 
 
 def payment_line_fields(line: Column) -> dict[str, Column]:

@@ -54,3 +54,17 @@ ORDER_VERSION_RANK = ("update_ts", "final_status", "date", "user.id", "restauran
 def latest_order_versions(order_docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each order's latest version: greatest update_ts, ties to greatest final_status."""
     return latest_per_key(order_docs, ["_id"], [F.col(c) for c in ORDER_VERSION_RANK], keep)
+
+
+def spread_small_input(df: DataFrame, unique_key: str) -> DataFrame:
+    """Hash-spread an input that arrives in fewer splits than there are cores.
+
+    CPU-heavy per-row work (parsing JSON payloads, say) then uses every core.
+    An input already split at least that finely -- any table of real size --
+    is returned as it is, so large jobs pay no extra shuffle.  The key must be
+    unique, so no split can be hot.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, unique_key)

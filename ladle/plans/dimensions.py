@@ -202,3 +202,17 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str,
     first_ids = assign_keys(first, None, ["user_id"])
     everyone = docs.select(F.col("_id").alias("user_id")).distinct()
     return assign_keys(everyone, first_ids, ["user_id"]).select("user_id", "id")
+
+
+def orders_set_aside(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final orders kept out of the order dimension because their user or
+    restaurant document is unknown, with the reason."""
+    _loadable, aside = Model(Sources(spark, source_dir)).resolved_orders
+    return aside.select("order_key", "order_status", "user_id", "restaurant_id", "ts", "reason")
+
+
+def rejected_menu_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurant document versions kept out of the product history: NULL menus."""
+    from ladle.plans.model import rejected_menus
+    return rejected_menus(Sources(spark, source_dir).restaurant_docs).select(
+        F.col("_id").alias("restaurant_id"), "update_ts", F.col("name").alias("restaurant_name"))

@@ -17,7 +17,8 @@ from ladle.functions import payloads
 from ladle.functions.calendar import calendar_parts, ts_literal
 from ladle.operators.history import member_history, scd2_merge, versions_from_changes
 from ladle.operators.keys import number_rows
-from ladle.operators.latest import earliest, latest_order_versions, latest_per_key
+from ladle.operators.latest import (earliest, latest_order_versions, latest_per_key,
+                                   spread_small_input)
 from ladle.operators.merge import type1_merge
 from ladle.schemas import (BONUS_TRANSACTION, DELIVERY_COLUMNS, FINAL_STATUSES, MONEY,
                            OPEN_END)
@@ -250,14 +251,13 @@ def parse_bonus_transactions(outbox: DataFrame) -> DataFrame:
     Columns: event_id, event_ts, event_value, status, user_id, order_id,
     order_date, n_lines, payments (ARRAY<VARIANT>).
     """
-    parsed = (outbox.where(F.col("event_type") == F.lit(BONUS_TRANSACTION))
-              .select(F.col("id").alias("event_id"), "event_ts", "event_value",
-                      payloads.parse(F.col("event_value")).alias("__v")))
-    f = payloads.bonus_transaction_fields(F.col("__v"))
-    return parsed.select("event_id", "event_ts", "event_value",
-                         f["status"].alias("status"), f["user_id"].alias("user_id"),
-                         f["order_id"].alias("order_id"), f["order_date"].alias("order_date"),
-                         F.size(f["payments"]).alias("n_lines"), f["payments"].alias("payments"))
+    events = (outbox.where(F.col("event_type") == F.lit(BONUS_TRANSACTION))
+              .select(F.col("id").alias("event_id"), "event_ts", "event_value"))
+    parsed = spread_small_input(events, "event_id").withColumn(
+        "__v", payloads.parse(F.col("event_value")))
+    return payloads.type_bonus_transactions(parsed).select(
+        "event_id", "event_ts", "event_value", "status", "user_id", "order_id", "order_date",
+        "n_lines", "payments")
 
 
 def explode_lines(events: DataFrame, keep: list[str]) -> DataFrame:

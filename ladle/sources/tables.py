@@ -12,8 +12,35 @@ SOURCE_TABLES = ("bonus_ranks", "bonus_users", "outbox", "user_docs", "restauran
                  "order_docs", "courier_feed", "delivery_feed")
 
 
+MONEY = "decimal(14,2)"
+
+# Declared schemas of the landed sources.  Reading with a declared schema
+# skips footer inference (a job per table) and fails loudly on drift.
+SOURCE_SCHEMAS = {
+    "bonus_ranks": f"id int, name string, bonus_percent decimal(5,4), min_payment_threshold {MONEY}",
+    "bonus_users": "id bigint, order_user_id string",
+    "outbox": "id bigint, event_ts timestamp_ntz, event_type string, event_value string",
+    "user_docs": ("_id string, name string, login string, registration_ts timestamp_ntz, "
+                  "update_ts timestamp_ntz"),
+    "restaurant_docs": (f"_id string, name string, update_ts timestamp_ntz, "
+                        f"menu array<struct<_id: string, name: string, price: {MONEY}>>"),
+    "order_docs": (f"_id string, date timestamp_ntz, update_ts timestamp_ntz, final_status string, "
+                   f"user struct<id: string, name: string>, restaurant struct<id: string>, "
+                   f"order_items array<struct<id: string, name: string, price: {MONEY}, quantity: int>>, "
+                   f"cost {MONEY}, payment {MONEY}, bonus_payment {MONEY}, bonus_grant {MONEY}, "
+                   f"statuses array<struct<status: string, dttm: timestamp_ntz>>"),
+    "courier_feed": "_id string, name string",
+    "delivery_feed": (f"order_id string, order_ts timestamp_ntz, delivery_id string, courier_id string, "
+                      f"address string, delivery_ts timestamp_ntz, rate int, sum {MONEY}, "
+                      f"tip_sum {MONEY}, fetched_at timestamp_ntz"),
+}
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 class Sources:
