@@ -11,6 +11,7 @@ session's checkpoint root.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,7 +26,9 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: dict[str, tuple[int, str]] = {}
+        self._pending: list[tuple[str, str, int]] = []
         self._seq = 0
+        self._lock = threading.Lock()
         self._recover()
 
     def _exists(self, path: str) -> bool:
@@ -45,15 +48,32 @@ class StateStore:
             self._latest[r["name"]] = (r["m"]["seq"], r["m"]["path"])
             self._seq = max(self._seq, r["m"]["seq"])
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table state, commit it, and return it read back from its files."""
-        self._seq += 1
-        path = f"{self.root}/{name}/v{self._seq:06d}-{uuid.uuid4().hex[:8]}"
+    def save(self, name: str, df: DataFrame, defer: bool = False) -> DataFrame:
+        """Write a table state and return it read back from its files.
+
+        The state is committed at once, or with ``defer`` at the next
+        :meth:`commit`, so that several tables of one step become visible to
+        a restarted job together, after all of their data is written.
+        """
+        with self._lock:
+            self._seq += 1
+            seq = self._seq
+        path = f"{self.root}/{name}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(name, path, self._seq)], _MANIFEST_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
-        self._latest[name] = (self._seq, path)
-        return self.spark.read.parquet(path)
+        with self._lock:
+            self._pending.append((name, path, seq))
+            self._latest[name] = (seq, path)
+        if not defer:
+            self.commit()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> None:
+        """Record every saved-but-uncommitted state in the manifest."""
+        with self._lock:
+            entries, self._pending = self._pending, []
+        if entries:
+            self.spark.createDataFrame(entries, _MANIFEST_SCHEMA) \
+                .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
 
     def get(self, name: str) -> DataFrame | None:
         """The last committed state of a table, or None before its first save."""
