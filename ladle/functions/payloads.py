@@ -20,6 +20,18 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, out: str = "__v") -> DataFrame:
+    """Add column ``out``: the payload in column ``text`` parsed once per row.
+
+    The parse is produced by exploding a one-element array.  The optimizer
+    cannot move a filter on a generated column below the generator, so a
+    later filter on a field read from the payload stays above the parse
+    instead of being inlined beneath it, which would parse every payload a
+    second time (and, below a repartition, in the scan's tasks).
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(out))
+
+
 def kind(v: Column, path: str | None = None) -> Column:
     """The JSON kind of a value ('OBJECT<...>', 'ARRAY<...>', 'BIGINT', ...)."""
     node = v if path is None else F.try_variant_get(v, path, "variant")

@@ -253,8 +253,7 @@ def parse_bonus_transactions(outbox: DataFrame) -> DataFrame:
     """
     events = (outbox.where(F.col("event_type") == F.lit(BONUS_TRANSACTION))
               .select(F.col("id").alias("event_id"), "event_ts", "event_value"))
-    parsed = spread_small_input(events, "event_id").withColumn(
-        "__v", payloads.parse(F.col("event_value")))
+    parsed = payloads.with_parsed(spread_small_input(events, "event_id"), "event_value")
     return payloads.type_bonus_transactions(parsed).select(
         "event_id", "event_ts", "event_value", "status", "user_id", "order_id", "order_date",
         "n_lines", "payments")

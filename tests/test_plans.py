@@ -29,3 +29,12 @@ def test_cursor_filter_is_pushed_to_the_scan(spark, sf001):
 def test_ledger_reads_only_needed_columns(spark, sf001):
     plan = _plan(ledger.courier_ledger(spark, sf001))
     assert "order_items" not in plan and "statuses" not in plan
+
+
+def test_payloads_are_parsed_once_and_not_in_the_scan(spark, sf001):
+    # A filter on a field read from the payload must not be inlined below the
+    # parse: that would parse every payload twice.
+    plan = _plan(dimensions.fact_product_sales(spark, sf001))
+    assert plan.count("parseJson") == 1, plan
+    scan_side = [line for line in plan.splitlines() if "Filter" in line and "event_type" in line]
+    assert scan_side and all("parseJson" not in line for line in scan_side)
