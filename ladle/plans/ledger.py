@@ -68,6 +68,43 @@ def build_ledger(courier_orders: DataFrame, couriers: DataFrame,
     return ledger.join(names, "courier_id", "left").select(*LEDGER_COLUMNS)
 
 
+def build_payout_audit(courier_orders: DataFrame, couriers: DataFrame,
+                       tiers=PAYOUT_TIERS) -> DataFrame:
+    """Per courier and month, the payout under the specified tier rule next to
+    the source system's gap rule, their difference, and how many orders the
+    gap rule leaves unpaid.
+
+    Like the ledger, one aggregation sums every order's payout under every
+    tier and both rules; the courier-month's tier is picked afterwards.
+    """
+    o = _periodised(courier_orders)
+    n = len(tiers)
+    per_tier = []
+    for i in range(n):
+        spec, gap = tier_payout(F.col("sum"), i, tiers), tier_payout(F.col("sum"), i, tiers, True)
+        per_tier += [F.sum(spec).alias(f"__s{i}"), F.sum(gap).alias(f"__g{i}"),
+                     F.count(F.when(F.col("sum").isNotNull() & gap.isNull(), True)).alias(f"__u{i}")]
+    agg = o.groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("orders_count"), F.sum("rate").alias("__rsum"),
+        F.count("rate").alias("__rcnt"), F.avg("rate").cast("double").alias("rate_avg"),
+        *per_tier)
+    tier = tier_index(F.col("__rsum"), F.col("__rcnt"), tiers)
+    specified = pick_tier(tier, [F.col(f"__s{i}").cast(AMOUNT) for i in range(n)])
+    legacy = pick_tier(tier, [F.col(f"__g{i}").cast(AMOUNT) for i in range(n)])
+    unpaid = pick_tier(tier, [F.col(f"__u{i}") for i in range(n)])
+    audit = agg.select(
+        *PERIOD, "orders_count", "rate_avg", tier_share(tier, tiers).alias("tier_share"),
+        specified.alias("payout_specified"), legacy.alias("payout_legacy_gap"),
+        (F.coalesce(specified, F.lit(0)) - F.coalesce(legacy, F.lit(0))).cast(AMOUNT)
+        .alias("payout_difference"),
+        F.coalesce(unpaid, F.lit(0)).alias("orders_unpaid_by_gap"))
+    names = couriers.select("courier_id", F.col("name").alias("courier_name"))
+    return audit.join(names, "courier_id", "left").select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
+        "rate_avg", "tier_share", "payout_specified", "payout_legacy_gap", "payout_difference",
+        "orders_unpaid_by_gap")
+
+
 def build_order_payouts(courier_orders: DataFrame, tiers=PAYOUT_TIERS) -> DataFrame:
     """Each courier order priced by its courier-month's mean rating."""
     o = _periodised(courier_orders)
@@ -171,6 +208,13 @@ def courier_ledger_legacy_gap(spark: SparkSession, source_dir: str) -> DataFrame
     return build_ledger(m.courier_orders, m.couriers, legacy_gap=True)
 
 
+def courier_payout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per courier and month: payout as specified, payout under the source
+    system's gap rule, the difference and the orders the gap leaves unpaid."""
+    m = Model(Sources(spark, source_dir))
+    return build_payout_audit(m.courier_orders, m.couriers)
+
+
 def courier_order_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-order payout share and amount for every courier order."""
     return build_order_payouts(Model(Sources(spark, source_dir)).courier_orders)

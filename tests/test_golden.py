@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from ladle.plans.ledger import build_ledger
+from ladle.plans.ledger import build_ledger, build_payout_audit
 from ladle.plans.model import build_dim_products
 from ladle.plans.settlement import build_settlement
 
@@ -62,6 +62,19 @@ def test_courier_ledger_legacy_gap(spark):
     assert out["c1"]["courier_order_sum"] == D("250")
 
 
+def test_payout_audit_golden(spark):
+    out = {r["courier_id"]: r for r in
+           build_payout_audit(_courier_orders(spark), _couriers(spark)).collect()}
+    # c3 (8% tier): 2000 x 0.08 = 160 falls in the gap; c5: both orders do.
+    c3, c5, c1 = out["c3"], out["c5"], out["c1"]
+    assert (c3["payout_specified"], c3["payout_legacy_gap"]) == (D("765"), D("590"))
+    assert (c3["payout_difference"], c3["orders_unpaid_by_gap"]) == (D("175"), 1)
+    assert c3["tier_share"] == D("0.08")
+    assert (c5["payout_specified"], c5["payout_legacy_gap"]) == (D("350"), None)
+    assert (c5["payout_difference"], c5["orders_unpaid_by_gap"]) == (D("350"), 2)
+    assert (c1["payout_difference"], c1["orders_unpaid_by_gap"]) == (D("0"), 0)
+
+
 def test_ledger_mean_just_below_tier_bound(spark):
     # 89,999 ratings of 5 and 10,001 of 4: the mean is 4.89999, so the 8% tier.
     rows = spark.range(100_000).select(
