@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ladle.functions.calendar import date_literal, midnight
 from ladle.functions.money import amount, processing_fee, restaurant_reward
+from ladle.operators.asof import asof_lookup
 from ladle.operators.incremental import closed_days
 from ladle.operators.merge import additive_merge, replace_window
 from ladle.operators.store import StateStore
+from ladle.plans.audits import rank_changes
 from ladle.plans.model import Model
 from ladle.schemas import CLOSED
 from ladle.session import new_state_dir
@@ -142,6 +144,36 @@ def bonus_liability(sales_lines: DataFrame) -> DataFrame:
     return agg.withColumn("net", amount(F.col("bonus_granted") - F.col("bonus_paid")))
 
 
+def sales_by_rank(sales_lines: DataFrame, buyers: DataFrame, changes: DataFrame,
+                  ranks: DataFrame) -> DataFrame:
+    """Closed sale lines summed per the buyer's loyalty rank at order time and
+    per month of the order.
+
+    ``buyers``: event_id and the bonus account (user_id) of each event.
+    ``changes``: rank events (id, event_ts, user_id, rank_id); the rank in
+    force at a time is that of the latest event at or before it, ties going to
+    the greatest event id.  Lines whose buyer had no rank yet keep a NULL rank.
+    """
+    lines = (sales_lines.where(F.col("order_status") == CLOSED)
+             .join(buyers, "event_id", "left")
+             .select("event_id", "line_no", "order_key", "user_id", "ts", "total_sum",
+                     "bonus_payment", "bonus_grant"))
+    ranked = asof_lookup(lines, changes, key="user_id", row_ts="ts", change_ts="event_ts",
+                         values=["rank_id"], tie_break=["id"])
+    names = ranks.select(F.col("id").alias("rank_id"), F.col("name").alias("rank_name"))
+    return (ranked.groupBy("rank_id", F.year("ts").cast("int").alias("year"),
+                           F.month("ts").cast("int").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines_count"),
+                 F.count_distinct("order_key").alias("orders_count"),
+                 F.count_distinct("user_id").alias("buyers_count"),
+                 amount(F.sum("total_sum")).alias("total_sum"),
+                 amount(F.sum("bonus_payment")).alias("bonus_payment_sum"),
+                 amount(F.sum("bonus_grant")).alias("bonus_granted_sum"))
+            .join(names, "rank_id", "left")
+            .select("rank_id", "rank_name", "year", "month", "lines_count", "orders_count",
+                    "buyers_count", "total_sum", "bonus_payment_sum", "bonus_granted_sum"))
+
+
 def payment_reconciliation(m: Model) -> DataFrame:
     """Closed orders against the bonus transactions matched to them."""
     from ladle.operators.latest import latest_order_versions
@@ -238,3 +270,11 @@ def bonus_liability_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed orders' own cost against their bonus-transaction lines."""
     return payment_reconciliation(Model(Sources(spark, source_dir)))
+
+
+def sales_by_loyalty_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed sales per the buyer's loyalty rank at order time, per month."""
+    src = Sources(spark, source_dir)
+    m = Model(src)
+    buyers = m.resolved_events.select("event_id", "user_id")
+    return sales_by_rank(m.sales_lines, buyers, rank_changes(src.outbox), src.bonus_ranks)
