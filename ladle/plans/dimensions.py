@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ladle.operators.asof import version_in_force
 from ladle.operators.latest import latest_order_versions
 from ladle.operators.keys import assign_keys
 from ladle.plans.model import (Model, build_dim_couriers, build_dim_products,
@@ -54,14 +55,12 @@ def event_rejects(m: Model) -> DataFrame:
 def lines_as_of(m: Model) -> DataFrame:
     """Matched lines bound to the product version valid at the order time
     (version_from NULL when none was valid then)."""
-    v = m.product_versions.select(F.col("restaurant_id").alias("__rid"),
-                                  F.col("product_id").alias("__pid"),
-                                  F.col("active_from").alias("version_from"),
-                                  F.col("active_to").alias("__to"))
-    lines = m.matched_lines
-    cond = ((F.col("order_restaurant_id") == F.col("__rid")) & (F.col("product_id") == F.col("__pid"))
-            & (F.col("version_from") <= F.col("order_ts")) & (F.col("order_ts") < F.col("__to")))
-    return lines.join(v, cond, "left").select(
+    v = m.product_versions.select("restaurant_id", "product_id",
+                                  F.col("active_from").alias("version_from"), "active_to")
+    bound = version_in_force(m.matched_lines, v, ["order_restaurant_id", "product_id"],
+                             ["restaurant_id", "product_id"], at="order_ts",
+                             start="version_from", end="active_to", values=[])
+    return bound.select(
         "event_id", "line_no", F.col("order_id").alias("order_key"), "product_id", "order_ts",
         "version_from", F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant",
         "event_value")
