@@ -70,21 +70,56 @@ def touched_days(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     return changed.select("settlement_date").distinct()
 
 
-def refresh_settlement(stored: DataFrame, sales_lines: DataFrame, today: dt.date,
-                       cursor: dt.date, touched: DataFrame) -> DataFrame:
-    """Recompute every day that closed since the cursor plus earlier days
-    touched by late data, and replace those days' rows."""
+def _refresh_parts(stored: DataFrame, sales_lines: DataFrame, today: dt.date,
+                   cursor: dt.date, touched: DataFrame):
+    """The stored rows a refresh keeps, the rows it replaces, the rows it
+    writes, and the days of its window with why each is in it."""
     closed_since = ((F.col("settlement_date") >= date_literal(cursor))
                     & (F.col("settlement_date") < date_literal(today)))
     days = touched.where(F.col("settlement_date") < date_literal(today)).select(
         "settlement_date", F.lit(True).alias("__touched"))
     lines = sales_lines.join(days, "settlement_date", "left")
     lines = lines.where(closed_since | F.col("__touched").isNotNull())
-    fresh = build_settlement(lines, today)
+    fresh = build_settlement(lines, today).select(*SETTLEMENT_COLUMNS)
     stored_marked = stored.join(days, "settlement_date", "left")
-    in_window = closed_since | F.col("__touched").isNotNull()
-    kept = stored_marked.where(~F.coalesce(in_window, F.lit(False))).select(*SETTLEMENT_COLUMNS)
-    return kept.unionByName(fresh.select(*SETTLEMENT_COLUMNS))
+    in_window = F.coalesce(closed_since | F.col("__touched").isNotNull(), F.lit(False))
+    kept = stored_marked.where(~in_window).select(*SETTLEMENT_COLUMNS)
+    replaced = stored_marked.where(in_window).select(*SETTLEMENT_COLUMNS)
+    return kept, replaced, fresh, days
+
+
+def refresh_settlement(stored: DataFrame, sales_lines: DataFrame, today: dt.date,
+                       cursor: dt.date, touched: DataFrame) -> DataFrame:
+    """Recompute every day that closed since the cursor plus earlier days
+    touched by late data, and replace those days' rows."""
+    kept, _replaced, fresh, _days = _refresh_parts(stored, sales_lines, today, cursor, touched)
+    return kept.unionByName(fresh)
+
+
+def refresh_log(stored: DataFrame, sales_lines: DataFrame, today: dt.date,
+                cursor: dt.date, touched: DataFrame) -> DataFrame:
+    """One row per day a refresh replaced: whether it closed since the cursor
+    or was touched by late data, the stored rows removed and the rows written,
+    with their totals."""
+    _kept, replaced, fresh, days = _refresh_parts(stored, sales_lines, today, cursor, touched)
+    def per_day(df: DataFrame, what: str) -> DataFrame:
+        return df.groupBy("settlement_date").agg(
+            F.count(F.lit(1)).alias(f"rows_{what}"),
+            amount(F.sum("orders_total_sum")).alias(f"total_{what}"),
+            amount(F.sum("restaurant_reward_sum")).alias(f"reward_{what}"))
+    log = (per_day(replaced, "replaced").join(per_day(fresh, "written"), "settlement_date",
+                                               "full_outer")
+           .join(days, "settlement_date", "left"))
+    return log.select(
+        F.lit(cursor).alias("window_since"), F.lit(today).alias("window_until"),
+        "settlement_date",
+        ((F.col("settlement_date") >= date_literal(cursor))
+         & (F.col("settlement_date") < date_literal(today))).alias("closed_since_cursor"),
+        F.col("__touched").isNotNull().alias("touched_by_late_data"),
+        F.coalesce("rows_replaced", F.lit(0)).alias("rows_replaced"), "total_replaced",
+        "reward_replaced",
+        F.coalesce("rows_written", F.lit(0)).alias("rows_written"), "total_written",
+        "reward_written")
 
 
 class OverlappingWindow(ValueError):
@@ -235,6 +270,20 @@ def settlement_refresh(spark: SparkSession, source_dir: str,
     return out
 
 
+def settlement_window_log(spark: SparkSession, source_dir: str,
+                          prior: dt.date = dt.date(2024, 4, 1),
+                          today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """The window applied by the refresh of ``settlement_refresh`` (report
+    stored at ``prior``, refreshed at ``today``), day by day: why each day was
+    recomputed and what rows it replaced and wrote."""
+    src = Sources(spark, source_dir)
+    store = StateStore(spark, new_state_dir(spark, "settlement_window_log"))
+    old_lines = store.save("lines", Model(_seen_by_settlement(src, prior)).sales_lines)
+    stored = store.save("report", build_settlement(old_lines, prior))
+    new_lines = store.save("lines", Model(src).sales_lines)
+    return refresh_log(stored, new_lines, today, prior, touched_days(old_lines, new_lines))
+
+
 def settlement_additive_refresh(spark: SparkSession, source_dir: str,
                                 prior: dt.date = dt.date(2024, 4, 1),
                                 today: dt.date = DEFAULT_TODAY) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from ladle.operators.store import StateStore
@@ -114,3 +115,25 @@ def test_daily_replay_matches_a_day_by_day_loop(spark):
     assert _same(replayed, looped)
     pending = store.get("pending").select("event_id").collect()
     assert [r["event_id"] for r in pending] == [12]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_settlement_window_log_accounts_for_the_refresh(spark, folder):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    prior, today = dt.date(2024, 4, 1), settlement.DEFAULT_TODAY
+    log = settlement.settlement_window_log(spark, src, prior, today)
+    refreshed = settlement.settlement_refresh(spark, src, prior, today)
+    seen = settlement._seen_by_settlement(Sources(spark, src), prior)
+    from ladle.plans.model import Model
+    stored = settlement.build_settlement(Model(seen).sales_lines, prior)
+    totals = log.agg(F.sum("rows_replaced"), F.sum("rows_written"),
+                     F.sum("total_replaced"), F.sum("total_written")).first()
+    rep, wri, trep, twri = (x or 0 for x in totals)
+    assert stored.count() - rep + wri == refreshed.count()
+    def total(df):
+        return df.agg(F.sum("orders_total_sum")).first()[0] or 0
+    assert total(stored) - trep + twri == total(refreshed)
+    rows = log.collect()
+    assert rows and all(r["closed_since_cursor"] or r["touched_by_late_data"] for r in rows)
+    assert all(r["settlement_date"] < today for r in rows)
+    assert len({r["settlement_date"] for r in rows}) == len(rows)
