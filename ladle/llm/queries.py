@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.llm import packing, quality_rules, sharding, token_counts, token_files, warc
+from ladle.llm import (decontamination, ngram_join, packing, quality_classifier, quality_rules, sharding,
+                       span_dedup, token_counts, token_files, warc)
 from ladle.llm.tables import settle
 
 
@@ -27,11 +28,37 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                          "m.n_repeat_words", "base_failed", "kept")
 
 
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with later copies of shared passages cut out, and where those passages stay."""
+    docs = _table(spark, source_dir, "documents")
+    return span_dedup.remove_repeated_passages(docs).select("doc.doc_id", "text", "n_removed", "copied_from")
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count every document's tokens and flag those over the context length."""
     return token_counts.count_tokens(_table(spark, source_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds a copy of, edited copies included."""
+    found = decontamination.match_items(_table(spark, source_dir, "documents").select("doc_id", "text"),
+                                        _table(spark, source_dir, "benchmark"))
+    return found.select("doc.doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's quality by its nearest labelled neighbours."""
+    docs = _table(spark, source_dir, "documents")
+    return quality_classifier.score_documents(
+        docs, quality_classifier.fit_neighbours(docs, _table(spark, source_dir, "labels")))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name every document's group of near duplicates by its smallest document."""
+    rows = ngram_join.near_duplicates(_table(spark, source_dir, "documents"))
+    return rows.select("doc_id", "n_shingles", "component_id")
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"), with_ids=False)
