@@ -9,7 +9,8 @@ come last in the order, so prefixes hold rare ones.
 2. Prefix shingles are joined between groups.  Groups that share a shingle are
    not paired with each other but with the smallest of them, its head, so a
    large family of copies costs one pair a member.
-3. Pairs are expanded to the groups' classes and verified on the whole sets.
+3. Pairs are expanded to the groups' classes.  Small bitmaps rule out most false
+   pairs, and the others are verified on the whole sets.
 4. What the heads did not settle is paired directly: classes that share a
    prefix shingle but are not connected yet.  Jaccard distance is a metric, so
    two classes whose distances to the head differ too much need no comparison.
@@ -44,8 +45,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         found.append(keys[whole])
         rows.append(words.row[at[whole]])
     keys, row = np.concatenate(found), np.concatenate(rows)
-    order = np.lexsort((keys, row))
-    keys, row = keys[order], row[order]
+    if len(found[0]) < len(keys):  # rows of one short shingle go to their places
+        order = np.argsort(row, kind="stable")
+        keys, row = keys[order], row[order]
+    edges = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+    for a, b in zip(edges, edges[1:]):
+        keys[a:b].sort()
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
     return keys[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
@@ -71,6 +76,29 @@ def frequent_shingles(texts: DataFrame, size: int, most: int) -> np.ndarray:
     return top["shingle"].to_numpy().astype(np.int64)[::-1].copy().view(np.uint64)
 
 
+def parities(keys: np.ndarray, row: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A bitmap of each set, of about one bit a shingle: whether an odd number of shingles falls on the bit.
+
+    Where two sets' bitmaps differ, the sets differ, so they bound the difference from below.
+    """
+    size = np.left_shift(1, np.maximum(6, np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64)))
+    start = np.concatenate([[0], np.cumsum(size)])
+    place = start[row] + (keys & (size[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=int(start[-1])) & 1
+    return pa.Array.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd.astype(bool)))])
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Fewest elements in which the sets of two bitmaps differ."""
+    x, y = (np.frombuffer(v, np.uint8) for v in (a, b))
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):  # the upper half falls on the lower when the bitmap is halved
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def prefixes(docs: DataFrame, size: int, percent: int, most_frequent: int, key: str, text: str) -> DataFrame:
     """Per row: key, owner (a hash of key and text), number of shingles, set (a hash of them all), and the prefix."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("owner"),
@@ -89,17 +117,20 @@ def prefixes(docs: DataFrame, size: int, percent: int, most_frequent: int, key:
         late = np.zeros(len(keys), np.int64)
         known = np.flatnonzero(among(keys, common))
         late[known] = rank[np.searchsorted(common, keys[known])]
-        order = np.lexsort((keys, late, row)) if len(known) else np.arange(len(keys))
+        order = np.arange(len(keys))
+        for i in np.unique(row[known]):
+            a, b = first[i], first[i + 1]
+            order[a:b] = a + np.argsort(late[a:b], kind="stable")
         length = np.where(counts > 0, counts + (-counts * percent // 100) + 1, 0)
         inside = np.arange(len(keys)) - first[row] < length[row]
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                                          pa.array(keys[order][inside].view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("owner"), pa.array(counts), pa.array(whole.view(np.int64)), lists],
-            ["key", "owner", "n", "set", "prefix"])
+            [batch.column("key"), batch.column("owner"), pa.array(counts), pa.array(whole.view(np.int64)), lists,
+             parities(keys, row, counts)], ["key", "owner", "n", "set", "prefix", "bits"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return map_batches(rows, cut, f"key {kind}, owner long, n long, set long, prefix array<long>").withColumn(
+    return map_batches(rows, cut, f"key {kind}, owner long, n long, set long, prefix array<long>, bits binary").withColumn(
         "group", F.xxhash64("prefix", "n"))
 
 
@@ -112,29 +143,57 @@ def read_sets(docs: DataFrame, classes: DataFrame, size: int, key: str, text: st
     """The shingles of the given classes, from the text of one document of each."""
     wanted = small_side(classes.select("set", "owner"), broadcast_rows)
     texts = docs.select(F.xxhash64(key, text).alias("owner"), F.col(text).cast("string").alias("text")).join(
-        wanted, "owner").select("set", "text")
+        wanted, "owner").select("set", "text").dropDuplicates(["set"])
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, first = shingle_sets(batch.column("text"), size)
         lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys.view(np.int64)))
         return pa.RecordBatch.from_arrays([batch.column("set"), lists], ["set", "shingles"])
 
-    return settle(map_batches(texts, read, "set long, shingles array<long>").dropDuplicates(["set"]), "shingle-sets")
+    return settle(map_batches(texts, read, "set long, shingles array<long>"), "shingle-sets")
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the Jaccard similarity of their whole sets as shared and joint sizes."""
+def sift(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with the least Jaccard distance that their bitmaps allow, and whether that is near enough."""
+    left, right = (classes.select(F.col("set").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
+                   for c in ("a", "b"))
+
+    def bound(batch: pa.RecordBatch) -> pa.RecordBatch:
+        apart = np.array([*map(least_difference, batch.column("a_bits").to_pylist(), batch.column("b_bits").to_pylist())],
+                         np.int64)
+        both = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+        near = apart * (100 + percent) <= both * (100 - percent)
+        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(2 * apart / (both + apart)),
+                                           pa.array(near)], ["a", "b", "least", "near"])
+
+    return settle(map_batches(pairs.select("a", "b").join(left, "a").join(right, "b"), bound,
+                              "a long, b long, least double, near boolean"), "sifted-pairs")
+
+
+def verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int, key: str, text: str,
+           broadcast_rows: int) -> DataFrame:
+    """Pairs (a, b) with bounds of their Jaccard distance, and whether they are similar by their whole sets.
+
+    Whole sets are read only for pairs that their bitmaps leave open.
+    """
+    sifted = sift(pairs, classes, percent)
+    left_open = sifted.where("near").select("a", "b")
+    needed = left_open.select(F.col("a").alias("set")).union(left_open.select("b")).distinct()
+    sets = read_sets(docs, settle(classes.join(needed, "set").select("set", "owner"), "needed-sets"),
+                     size, key, text, broadcast_rows)
     left, right = (sets.select(F.col("set").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
 
     def overlap(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = ([x.values.to_numpy() for x in batch.column(f"{c}_set")] for c in ("a", "b"))
-        shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)]
-        joint = [len(x) + len(y) - n for x, y, n in zip(a, b, shared)]
-        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
-                                           pa.array(joint, pa.int64())], ["a", "b", "shared", "joint"])
+        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], np.int64)
+        joint = np.array([*map(len, a)], np.int64) + np.array([*map(len, b)], np.int64) - shared
+        distance = pa.array(1 - shared / np.maximum(joint, 1))
+        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), distance, distance,
+                                           pa.array(100 * shared >= percent * joint)], ["a", "b", "least", "most", "similar"])
 
-    return settle(map_batches(pairs.select("a", "b").join(left, "a").join(right, "b"), overlap,
-                              "a long, b long, shared long, joint long"), "verified-pairs")
+    exact = map_batches(left_open.join(left, "a").join(right, "b"), overlap,
+                        "a long, b long, least double, most double, similar boolean")
+    return settle(exact.union(sifted.where("not near").select("a", "b", "least", F.lit(1.0), F.lit(False))), "verified-pairs")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
@@ -144,7 +203,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     rows = settle(prefixes(docs, size, percent, most_frequent, key, text), "shingle-prefixes")
     found = rows.where("n > 0")
     classes = settle(found.groupBy("set").agg(F.min("owner").alias("owner"), F.min("n").alias("n"),
-                                              F.min("group").alias("group"), F.min("key").alias("key")), "set-classes")
+                                              F.min("group").alias("group"), F.min("key").alias("key"), F.first("bits").alias("bits")),
+                     "set-classes")
 
     # Groups that share a prefix shingle, each with the head of that shingle's groups.
     alike = Window.partitionBy("shingle")
@@ -163,31 +223,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     pairs = settle(shared.select("group", "head").distinct().join(member, "group").join(heads, "head").where(
         (F.col("a") != F.col("b")) & near_size(F.col("a_n"), F.col("b_n"), percent)).select("a", "b").distinct(),
         "head-pairs")
-    sets = read_sets(docs, classes.join(shared.select("group").distinct(), "group"), size, key, text, broadcast_rows)
-    checked = verify(pairs, sets)
-    similar = F.col("shared") * 100 >= F.col("joint") * percent
-    joined = settle(components(checked.where(similar)), "components")
+    check = lambda found: verify(found, docs, classes, size, percent, key, text, broadcast_rows)
+    checked = check(pairs)
+    joined = components(checked.where("similar"))
 
     # Classes that share a shingle but are still apart, with their distances to the shingle's head.
     part = joined.select(F.col("node").alias("b"), "component")
-    far = checked.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
+    far = checked.select("a", "b", "least", "most")
     placed = shared.join(member, "group").join(heads, "head").join(part, "b", "left").join(far, ["a", "b"], "left").select(
         "shingle", F.col("b").alias("set"), F.col("b_n").alias("n"), F.coalesce("component", "b").alias("component"),
-        F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("distance")).alias("distance"))
+        *[F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.coalesce(c, F.lit(unknown))).alias(c)
+          for c, unknown in (("least", 0.0), ("most", 1.0))])
     placed = settle(placed, "placed-classes")
     apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("shingle")
     open_ = settle(placed.join(apart, "shingle"), "open-classes")
     x, y = open_.alias("x"), open_.alias("y")
-    apart_by = F.abs(F.col("x.distance") - F.col("y.distance"))
+    apart_by = F.greatest(F.col("x.least") - F.col("y.most"), F.col("y.least") - F.col("x.most"))
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") < F.col("y.set"))
                   & (F.col("x.component") != F.col("y.component")) & near_size(F.col("x.n"), F.col("y.n"), percent)
-                  & (F.coalesce(apart_by, F.lit(0.0)) <= 1 - percent / 100 + 1e-9)).select(
+                  & (apart_by <= 1 - percent / 100 + 1e-9)).select(
         F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
     known = checked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verify(settle(rest.join(known, ["a", "b"], "left_anti"), "open-pairs"), sets)
-    links = checked.where(similar).union(more.where(similar))
-    joined = settle(components(links), "components")
+    more = check(settle(rest.join(known, ["a", "b"], "left_anti"), "open-pairs"))
+    joined = components(checked.where("similar").union(more.where("similar")))
 
     named = classes.join(joined.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "key", F.coalesce("component", "set").alias("component"))
