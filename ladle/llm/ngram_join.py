@@ -206,14 +206,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
                                               F.min("group").alias("group"), F.min("key").alias("key"), F.first("bits").alias("bits")),
                      "set-classes")
 
-    # Groups that share a prefix shingle, each with the head of that shingle's groups.
+    # Groups that share a prefix shingle.  The head of a shingle is the group that shares the
+    # largest part of its own prefix: edits bring new shingles, so that is the least edited copy.
     alike = Window.partitionBy("shingle")
-    postings = found.groupBy("group").agg(F.first("prefix").alias("prefix")).select(
-        F.explode("prefix").alias("shingle"), "group")
-    shared = postings.withColumns({"head": F.min("group").over(alike), "last": F.max("group").over(alike)}).where(
-        "head != last").select("shingle", "group", "head")
+    postings = found.groupBy("group").agg(F.first("prefix").alias("prefix"), F.first("n").alias("n")).select(
+        F.posexplode("prefix").alias("place", "shingle"), "group", "n")
+    met = settle(postings.withColumns({"low": F.min("group").over(alike), "high": F.max("group").over(alike)}).where(
+        "low != high").select("shingle", "group", "n", "place"), "met-shingles")
+    central = met.groupBy("group").agg((F.count("*") / F.first("n")).alias("part"))
+    chosen = met.join(central, "group").groupBy("shingle").agg(
+        F.max(F.struct("part", "group")).getField("group").alias("head"))
+    shared = met.join(chosen, "shingle").select("shingle", "group", "head", "place")
     inner = classes.groupBy("group").count().where("count > 1").select(
-        F.col("group").alias("shingle"), "group", F.col("group").alias("head"))
+        F.col("group").alias("shingle"), "group", F.col("group").alias("head"), F.lit(0).alias("place"))
     shared = settle(shared.union(inner), "shared-shingles")
 
     # Expand groups to their classes; a head group stands for its smallest class.
@@ -231,7 +236,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     part = joined.select(F.col("node").alias("b"), "component")
     far = checked.select("a", "b", "least", "most")
     placed = shared.join(member, "group").join(heads, "head").join(part, "b", "left").join(far, ["a", "b"], "left").select(
-        "shingle", F.col("b").alias("set"), F.col("b_n").alias("n"), F.coalesce("component", "b").alias("component"),
+        "shingle", F.col("b").alias("set"), F.col("b_n").alias("n"), (F.col("b_n") - F.col("place")).alias("rest"), F.coalesce("component", "b").alias("component"),
         *[F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.coalesce(c, F.lit(unknown))).alias(c)
           for c, unknown in (("least", 0.0), ("most", 1.0))])
     placed = settle(placed, "placed-classes")
@@ -240,7 +245,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     open_ = settle(placed.join(apart, "shingle"), "open-classes")
     x, y = open_.alias("x"), open_.alias("y")
     apart_by = F.greatest(F.col("x.least") - F.col("y.most"), F.col("y.least") - F.col("x.most"))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") < F.col("y.set"))
+    # If the shingle is their first in common, they share no more than what follows it.
+    enough = F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+    rest = x.join(y, enough & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") < F.col("y.set"))
                   & (F.col("x.component") != F.col("y.component")) & near_size(F.col("x.n"), F.col("y.n"), percent)
                   & (apart_by <= 1 - percent / 100 + 1e-9)).select(
         F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
