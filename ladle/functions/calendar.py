@@ -10,9 +10,6 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
-SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def ts_literal(value: dt.datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal."""
     if isinstance(value, dt.datetime):
@@ -32,8 +29,11 @@ def midnight(day: Column) -> Column:
 
 
 def whole_seconds_text(ts: Column) -> Column:
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss' text, fractions dropped."""
-    return F.date_format(ts, SECOND_FORMAT)
+    """A zone-less timestamp as 'yyyy-MM-dd HH:mm:ss' text, fractions dropped.
+
+    A cast, unlike a date format, does not pass through the session's zone.
+    """
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def parse_second_text(text: Column) -> Column:
@@ -48,7 +48,7 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
         "year": F.year(ts).cast("int"),
         "month": F.month(ts).cast("int"),
         "day": F.dayofmonth(ts).cast("int"),
-        "time": F.date_format(ts, "HH:mm:ss"),
+        "time": F.substring(ts.cast("string"), 12, 8),
         "date": F.to_date(ts),
     }
 
@@ -70,7 +70,3 @@ def minutes_between(start: Column, end: Column) -> Column:
 def days_between(start: Column, end: Column) -> Column:
     """Whole days from one date to another."""
     return F.datediff(end, start).cast("int")
-
-
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))

@@ -17,12 +17,6 @@ def append_new(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return batch.join(target.select(*keys), list(keys), "left_anti")
 
 
-def split_by_existence(batch: DataFrame, target: DataFrame, keys: Sequence[str]):
-    """(known, new): batch rows whose key is / is not already in the target."""
-    probe = target.select(*keys)
-    return batch.join(probe, list(keys), "left_semi"), batch.join(probe, list(keys), "left_anti")
-
-
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str],
            version: Callable[[DataFrame], Column]) -> DataFrame:
     """Insert new keys and replace a stored row only by a newer version.

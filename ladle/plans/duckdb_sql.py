@@ -203,8 +203,8 @@ _MENU_SNAPSHOTS = """
 snaps AS (
   SELECT restaurant_id, update_ts, menu FROM (
     SELECT _id AS restaurant_id, update_ts, menu, row_number() OVER (PARTITION BY _id, update_ts
-      ORDER BY name DESC NULLS LAST, len(menu) DESC) AS rn
-    FROM restaurant_docs WHERE menu IS NOT NULL) WHERE rn = 1),
+      ORDER BY name DESC NULLS LAST, len(menu) DESC NULLS LAST) AS rn
+    FROM restaurant_docs) WHERE rn = 1 AND menu IS NOT NULL),
 snap_seq AS (
   SELECT *, row_number() OVER w AS idx, lead(update_ts) OVER w AS next_ts
   FROM snaps WINDOW w AS (PARTITION BY restaurant_id ORDER BY update_ts)),

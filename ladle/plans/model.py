@@ -99,12 +99,12 @@ def menu_snapshots(restaurant_docs: DataFrame) -> DataFrame:
     """One menu per restaurant and update time.
 
     Exact repeats count once; of rows sharing a time the greatest name, then
-    the longest menu counts.  Documents with a NULL menu are set aside (see
-    :func:`rejected_menus`); an empty menu is a snapshot that lists nothing.
+    the longest menu counts.  If that one's menu is NULL, the time has no snapshot
+    (see :func:`rejected_menus`); an empty menu is a snapshot that lists nothing.
     """
     pick = F.max(F.struct(F.col("name"), F.size("menu").alias("n"), F.col("menu")))
-    return (restaurant_docs.where(F.col("menu").isNotNull())
-            .groupBy("_id", "update_ts").agg(pick.alias("p"))
+    return (restaurant_docs.groupBy("_id", "update_ts").agg(pick.alias("p"))
+            .where(F.col("p.menu").isNotNull())
             .select(F.col("_id").alias("restaurant_id"), "update_ts",
                     F.col("p.menu").alias("menu")))
 
@@ -390,7 +390,3 @@ class Model:
                         "restaurant_active_from", "restaurant_name", "ts",
                         F.to_date("ts").alias("settlement_date"), "total_sum", "bonus_payment",
                         "bonus_grant"))
-
-
-def money(c: str) -> Column:
-    return F.col(c).cast(MONEY)

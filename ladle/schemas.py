@@ -47,11 +47,5 @@ BONUS_TRANSACTION = "bonus_transaction"
 USER_BALANCE = "user_balance"
 USER_RANK = "user_rank"
 
-STAGED_DOCUMENT = T.StructType([
-    T.StructField("object_id", T.StringType()),
-    T.StructField("object_value", T.StringType()),
-    T.StructField("update_ts", T.TimestampNTZType()),
-])
-
 DELIVERY_COLUMNS = ("order_id", "order_ts", "delivery_id", "courier_id", "address",
                     "delivery_ts", "rate", "sum", "tip_sum")
