@@ -1,7 +1,7 @@
 """Finds benchmark items in training documents, edited or paraphrased copies included.
 
 The corpus is scanned twice.  The first scan counts how often each item's word
-trigrams occur; an item's rarest half are its seeds.  The second finds seeds
+trigrams occur; of those found, an item's rarest half are its seeds.  The second finds seeds
 in the documents, and aligns the words around each hit with the item by
 Smith-Waterman.  The score is the alignment's share of a perfect one, so a copy
 with a few changed, missing or added words still scores high.
@@ -63,13 +63,13 @@ class Items:
         return cls(ids, parts, keys[order], item[order], place[order])
 
     def keep_rare(self, counts: dict[int, int], share: float) -> Items:
-        """Leave each item the rarest share of its seeds."""
+        """Leave each item the rarest share of its seeds, of those that the corpus has at all."""
         often = np.array([counts.get(int(k), 0) for k in self.seeds.view(np.int64)], np.int64)
         order = np.lexsort((self.place, often, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.ids)))
-        size = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - first[self.item[order]]
-        kept = np.sort(order[rank < np.ceil(size[self.item[order]] * share)])
+        order = order[often[order] > 0]
+        item = self.item[order]
+        rank = np.arange(len(order)) - np.searchsorted(item, item)
+        kept = np.sort(order[rank < np.ceil(np.bincount(item, minlength=len(self.ids))[item] * share)])
         return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
 
 
