@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.llm.tables import map_batches, settle, tokenizer_file
+from ladle.llm.tables import map_batches, tokenizer_file
 from ladle.llm.token_ids import text_ids
 
 
@@ -90,15 +90,9 @@ class OpenBins:
         return chosen, self.capacity - space
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, open_bins: int = 1 << 16,
-         task_tokens: int = 1 << 25) -> DataFrame:
-    """Add sequence_id and offset to a settled table of pieces.
-
-    Each task packs about task_tokens tokens, longest pieces first: few enough
-    for its memory, and so many that its last, part-filled sequences do not matter.
-    """
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    spread = pieces.repartition(max(1, -(-total // task_tokens)))
+def pack(pieces: DataFrame, tasks: int, capacity: int = 1024, open_bins: int = 1 << 16) -> DataFrame:
+    """Add sequence_id and offset to pieces, longest first within each of the given number of tasks."""
+    spread = pieces.repartition(tasks)
     ordered = spread.sortWithinPartitions(F.desc("length"), F.col("doc_id"), F.col("piece"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +108,13 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_bins: int = 1 << 16,
     return ordered.mapInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, with_ids: bool = True, **cutting) -> DataFrame:
-    """Tokenize, cut and pack whole documents; each text is encoded once."""
-    return pack(settle(cut_documents(docs, capacity, with_ids=with_ids, **cutting), "pieces"), capacity)
+def pack_documents(docs: DataFrame, capacity: int = 1024, with_ids: bool = True, text: str = "text",
+                   task_bytes: int = 1 << 26, **cutting) -> DataFrame:
+    """Tokenize, cut and pack whole documents; each text is encoded once.
+
+    Each task packs about task_bytes of text: few enough for its memory, and so
+    much that its last, part-filled sequences do not matter.
+    """
+    total = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")).cast("long"))).first()[0] or 0
+    pieces = cut_documents(docs, capacity, text=text, with_ids=with_ids, **cutting)
+    return pack(pieces, total // task_bytes + 1, capacity)

@@ -38,8 +38,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     words = segments(data, offsets)
     lines = segments(data, offsets, NEWLINE)
     spaces = IS_SPACE[data]
-    filled = np.concatenate([[0], np.cumsum(~spaces)])
-    with_word = filled[lines.end] > filled[lines.start]
+    with_word = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
     _, later = repeated(lines.hash, lines.row)
     keys, at = runs(words, 3)
     again, _ = repeated(keys, words.row[at])

@@ -35,9 +35,10 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     words.first = np.searchsorted(words.start, offsets)
     if not len(words.hash):
         return words.hash, words.start, words.start, words.first
-    lines = np.concatenate([[0], np.cumsum(data == LINE)])
+    lines = np.flatnonzero(data == LINE)
     opens = np.ones(len(words.hash), bool)
-    opens[1:] = ENDS[data[words.end[:-1] - 1]] | (lines[words.start[1:]] > lines[words.end[:-1]])
+    opens[1:] = ENDS[data[words.end[:-1] - 1]] | (
+        np.searchsorted(lines, words.start[1:]) > np.searchsorted(lines, words.end[:-1]))
     opens[words.first[:-1][words.counts > 0]] = True
     at = np.flatnonzero(opens)
     size = np.diff(np.append(at, len(opens)))

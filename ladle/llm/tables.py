@@ -31,7 +31,7 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     and gives the planner the table's true size for later joins.
     """
     path = f"{work_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -145,8 +145,11 @@ def runs(words: Segments, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of a per-byte (or per-word) array over each row."""
-    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
-    return total[offsets[1:]] - total[offsets[:-1]]
+    out = np.zeros(len(offsets) - 1, np.int64)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        out[filled] = np.add.reduceat(flags, offsets[filled], dtype=np.int64)
+    return out
 
 
 def repeated(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
