@@ -1,110 +1,171 @@
-"""Removes passages that repeat across documents, by sliding runs of sentences.
+"""Removes passages that repeat across documents, word by word to their true edges.
 
-Every run of several consecutive sentences is hashed.  The first place of each
-repeated run stays; at every other place its sentences are removed, so a shared
-passage survives once, wherever its copies begin and end.
+A passage is any min_words or more consecutive words.  Its first place stays; at
+every other place its words are removed, so a shared passage survives once,
+wherever in a sentence its copies begin and end.
 
-Sentences end at ".", "!" or "?" before white space or a capital, and at line breaks.  Runs
-differ only if their words do.  Runs of few words are no passages and are left.
+The texts are scanned twice, as one row per word would be too many to shuffle.
+The first scan keeps of every window of min_words words only its anchor, the
+short run of words with the lowest hash.  Equal windows have equal anchors, so
+the second scan compares whole windows only where an anchor repeats, and misses none.
 
-Defined results: "first" is by document key, then by place; a text with fewer
-sentences than a run is one run; rows of equal key and text are one document and
-are treated alike; NULL and empty texts stay as they are; NULL keys come first.
+Words end at white space, and at ".", "!" or "?" before a capital.  In scripts
+written without spaces every letter is compared, and several count as one word.
+
+Defined results: "first" is by document key, then by text hash, then by place; a
+window that overlaps its own first place is no copy of it; rows of equal key and
+text are one document and are treated alike; NULL and empty texts stay as they
+are; NULL keys come first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm.tables import map_batches, settle
-from ladle.llm.textkit import byte_set, mix, segments, utf8
+from ladle.llm.textkit import Segments, byte_set, mix, runs, segments, utf8
 
 ENDS = byte_set(b".!?")
 LINE = ord("\n")
+ANCHOR_WORDS = 4
+SLICE = 1000  # rows hashed at a time, which bounds scratch memory
+
 
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where letters of scripts without spaces begin, and the share of a word that each is."""
+    at = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))  # three bytes each
+    lead, second = data[at], data[at + 1]
+    han = lead >= 0xE3  # and kana
+    thai = (lead == 0xE0) & (second >= 0xB8)  # and Lao, Tibetan
+    khmer = (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))  # and Burmese
+    share = np.select([han, thai | khmer], [0.5, 0.2], 0.0)
+    return at[share > 0], share[share > 0]
 
-def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per sentence: hash of its words, number of words, first byte; and each row's range of sentences."""
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> Segments:
+    """The words that passages are made of."""
     capital = (data >= 65) & (data <= 90)
     capital[:-1] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)  # such as "É"
     glued = np.flatnonzero(ENDS[data[:-1]] & capital[1:]) + 1  # "end.Start"
-    words = segments(data, np.union1d(offsets, glued))
+    letters, _ = unspaced(data)
+    words = segments(data, np.unique(np.concatenate([offsets, glued, letters, letters + 3])))
     words.first = np.searchsorted(words.start, offsets)
-    if not len(words.hash):
-        return words.hash, words.start, words.start, words.first
-    lines = np.flatnonzero(data == LINE)
-    opens = np.ones(len(words.hash), bool)
-    opens[1:] = ENDS[data[words.end[:-1] - 1]] | (
-        np.searchsorted(lines, words.start[1:]) > np.searchsorted(lines, words.end[:-1]))
-    opens[words.first[:-1][words.counts > 0]] = True
-    at = np.flatnonzero(opens)
-    size = np.diff(np.append(at, len(opens)))
-    place = np.arange(len(opens)) - np.repeat(at, size)
-    hashes = mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), at))
-    return hashes, size, words.start[at], np.searchsorted(at, words.first)
-
-
-def sentence_runs(data: np.ndarray, offsets: np.ndarray, length: int, min_words: int):
-    """Hash, row and first sentence (counted in the row) of every run that is long enough."""
-    hashes, size, _, first = sentences(data, offsets)
-    counts = np.diff(first)
-    row = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(hashes)) - first[row]
-    span = np.minimum(length, counts)[row]  # a short text is one run
-    at = np.flatnonzero(place + span <= counts[row])
-    total, out = np.zeros(len(at), np.int64), span[at].astype(np.uint64)
-    for j in range(length):
-        inside = np.flatnonzero(span[at] > j)
-        out[inside] = mix(out[inside]) + hashes[at[inside] + j]
-        total[inside] += size[at[inside] + j]
-    long = total >= min_words
-    return mix(out[long]), row[at[long]], place[at[long]]
-
-
-def repeated_runs(docs: DataFrame, length: int, min_words: int, key: str, text: str) -> DataFrame:
-    """Per document with a repeated passage: owner, the first sentences of the runs to remove, and whose they were."""
+    return words
+
+
+def anchored_windows(words: Segments, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every window, and the anchors: hash, and index of the first of the windows that have it."""
+    row = words.row
+    at = np.flatnonzero(row[:max(0, len(row) - length + 1)] == row[length - 1:])
+    if not len(at):
+        return at, np.zeros(0, np.uint64), at
+    short = min(ANCHOR_WORDS, length)
+    width = length - short + 1
+    keys, where = runs(words, short)
+    lowest = np.full(len(row), np.iinfo(np.uint64).max)
+    lowest[where] = keys
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        size += step
+    lowest = lowest[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (lowest[1:] != lowest[:-1]) | (row[at[1:]] != row[at[:-1]])
+    begin = np.flatnonzero(new)
+    place = np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))
+    begin = np.flatnonzero(place % width == 0)  # longer: the same few words again, a second anchor
+    return at, lowest[begin], begin
+
+
+def _sliced(batch: pa.RecordBatch, make) -> pa.Table:
+    return pa.Table.from_batches([make(batch.slice(i, SLICE)) for i in range(0, max(1, len(batch)), SLICE)])
+
+
+def repeated_windows(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
+    """Per document with a repeated passage: owner, first words of the windows to remove, and whose they were."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("owner"), F.col(text).cast("string").alias("text"))
 
-    def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
-        run, row, place = sentence_runs(*utf8(batch.column("text")), length, min_words)
-        at = pa.array(row)
+    def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(*utf8(batch.column("text")))
+        at, anchor, begin = anchored_windows(words, length)
+        row = words.row[at[begin]]
         return pa.RecordBatch.from_arrays(
-            [pa.array(run.view(np.int64)), batch.column("key").take(at), batch.column("owner").take(at),
-             pa.array(place, pa.int32())], ["run", "key", "owner", "place"])
+            [pa.array(anchor.view(np.int64)), batch.column("owner").take(pa.array(row)),
+             pa.array(at[begin] - words.first[row], pa.int32())], ["anchor", "of", "place"])
 
-    kind = rows.schema["key"].dataType.simpleString()
-    runs = settle(map_batches(rows, mark, f"run long, key {kind}, owner long, place int"), "sentence-runs")
+    spots = settle(map_batches(rows.select("owner", "text"), lambda batch: _sliced(batch, anchors),
+                               "anchor long, of long, place int"), "passage-anchors")
     # Counted before the shuffle, so a passage in a third of all documents is no hot group.
-    firsts = settle(runs.groupBy("run").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select(F.col("run").alias("seen"), "first"), "repeated-runs")
-    later = runs.join(firsts, F.col("run") == F.col("seen")).where(
-        ~F.struct("key", "place").eqNullSafe(F.col("first")))
+    often = settle(spots.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+                   .select(F.col("anchor").alias("seen")), "repeated-anchors")
+    near = settle(spots.join(often, F.col("anchor") == F.col("seen"), "left_semi")
+                  .groupBy("of").agg(F.collect_set("place").alias("places")), "anchored-places")
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(*utf8(batch.column("text")))
+        at, _, begin = anchored_windows(words, length)
+        places = batch.column("places")
+        wanted = np.repeat(words.first[:-1], places.value_lengths().to_numpy()) + places.flatten().to_numpy()
+        chosen = np.repeat(np.isin(at[begin], wanted), np.diff(np.append(begin, len(at))))
+        at = at[chosen]
+        out = np.full(len(at), length, np.uint64)
+        for j in range(length):
+            out = mix(out) + words.hash[at + j]
+        row = words.row[at]
+        take = pa.array(row)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(mix(out).view(np.int64)), batch.column("key").take(take), batch.column("owner").take(take),
+             pa.array(at - words.first[row], pa.int32())], ["run", "key", "owner", "place"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    found = settle(map_batches(rows.join(near, F.col("owner") == F.col("of")).drop("of"),
+                               lambda batch: _sliced(batch, windows),
+                               f"run long, key {kind}, owner long, place int"), "passage-windows")
+    firsts = settle(found.groupBy("run").agg(F.min(F.struct("key", "owner", "place")).alias("first"),
+                                             F.count("*").alias("n"))
+                    .where("n > 1").select(F.col("run").alias("seen"), "first"), "repeated-windows")
+    later = found.join(firsts, F.col("run") == F.col("seen")).where(
+        (F.col("owner") != F.col("first.owner")) | (F.col("place") >= F.col("first.place") + length))
     return settle(later.groupBy("owner").agg(F.collect_set("place").alias("places"),
                                              F.collect_set("first.key").alias("copied_from")), "repeated-places")
 
 
-def cut_text(text: str, places: list[int], length: int) -> tuple[str, int, int]:
-    """The text without the sentences of the given runs, its number of sentences, and how many went."""
+def cut_text(text: str, places: list[int], length: int) -> tuple[str, int]:
+    """The text without the words of the given windows, and from how many sentences words went."""
     data, offsets = utf8(pa.array([text]))
-    _, _, start, _ = sentences(data, offsets)
-    covered = np.zeros(len(start) + length, bool)
+    words = split_words(data, offsets)
+    covered = np.zeros(len(words.hash) + 2, bool)  # a word more at either end
     for j in range(length):
-        covered[np.array(places) + j] = True
-    covered = covered[:len(start)]
-    edges = np.append(start, len(data))
-    raw = data.tobytes()
-    kept = [raw[:edges[0]], *(raw[edges[i]:edges[i + 1]] for i in np.flatnonzero(~covered))]
-    return b"".join(kept).decode(), len(start), int(covered.sum())
+        covered[np.array(places) + j + 1] = True
+    letters, share = unspaced(data)
+    if len(letters):  # a few letters are a name, not a passage
+        weight = np.ones(len(words.hash))
+        weight[np.searchsorted(words.start, letters)] = share
+        total = np.append(0, np.cumsum(weight))
+        edges = np.flatnonzero(covered[1:] != covered[:-1])
+        for a, b in zip(edges[::2], edges[1::2]):
+            if total[b] - total[a] < min(length, b - a):
+                covered[a + 1:b + 1] = False
+    covered = covered[1:-1]
+    lines = np.flatnonzero(data == LINE)
+    opens = ENDS[data[words.end[:-1] - 1]] | (
+        np.searchsorted(lines, words.start[1:]) > np.searchsorted(lines, words.end[:-1]))
+    sentence = np.append(0, np.cumsum(opens))
+    kept = np.ones(len(data), bool)
+    kept[words.start[0]:] = np.repeat(~covered, np.diff(np.append(words.start, len(data))))
+    return data[kept].tobytes().decode(), len(np.unique(sentence[covered]))
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 2,
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                              min_words: int = 12) -> DataFrame:
-    """The documents' columns as struct ``doc``, with ``text`` (cut), ``n_removed`` sentences, and ``copied_from``:
-    the keys of the documents that keep the removed passages."""
-    found = repeated_runs(docs, length, min_words, key, text)
+    """The documents' columns as struct ``doc``, with ``text`` (cut), ``n_removed``, the number of sentences cut
+    wholly or in part, and ``copied_from``: the keys of the documents where the removed passages come first."""
+    found = repeated_windows(docs, min_words, key, text)
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(key, text).alias("of"),
                        F.col(text).cast("string").alias("text"))
     joined = rows.join(found, F.col("of") == F.col("owner"), "left").select("doc", "text", "places", "copied_from")
@@ -112,11 +173,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, removed = batch.column("text").to_pylist(), [0] * len(batch)
-        for i, places in enumerate(batch.column("places").to_pylist()):
-            if places:
-                texts[i], _, removed[i] = cut_text(texts[i], places, length)
+        for i, places in enumerate(batch.column("places")):
+            if places.is_valid:
+                texts[i], removed[i] = cut_text(texts[i], places.values.to_numpy(), min_words)
+        copied = batch.column("copied_from")
+        copied = pc.if_else(pa.array([n > 0 for n in removed], pa.bool_()), copied, pa.scalar(None, copied.type))
         return pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, batch.column("text").type),
-                                           pa.array(removed, pa.int64()), batch.column("copied_from")],
+                                           pa.array(removed, pa.int64()), copied],
                                           ["doc", "text", "n_removed", "copied_from"])
 
     doc = joined.schema["doc"].dataType.simpleString()

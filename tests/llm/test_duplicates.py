@@ -120,6 +120,43 @@ def test_repeat_inside_one_text_and_short_runs(spark):
     assert (made[1], made[2]) == ("Yes. No. Fine.", "Yes. No. Sure.")
 
 
+def cut_by_brute_force(texts: list[str], length: int) -> list[list[str]]:
+    """The words left when all windows seen at an earlier place go."""
+    first, left = {}, []
+    for i, words in enumerate(t.split() for t in texts):
+        gone = set()
+        for p in range(len(words) - length + 1):
+            doc, place = first.setdefault(tuple(words[p:p + length]), (i, p))
+            if doc != i or p >= place + length:
+                gone |= set(range(p, p + length))
+        left.append([w for p, w in enumerate(words) if p not in gone])
+    return left
+
+
+def test_passages_are_cut_to_their_edges_wherever_they_begin(spark):
+    plain = [prose(i, 60).replace(".", "") for i in range(20)]
+    long_sentence, short_lines = plain[0], "\n".join(" ".join(plain[1].split()[i:i + 5]) + "." for i in range(0, 50, 5))
+    inside = prose(50, 53)
+    texts = [f"{plain[2 + 2 * i]} {part} {plain[3 + 2 * i]}"
+             for i, part in enumerate([long_sentence, long_sentence, short_lines, short_lines, inside, inside])]
+    texts += ["a b c " * 30, plain[15] + " a b c a b c", " ".join(["same"] * 30)]
+    texts += [" ".join(prose(60, 200).split()[i:i + 11 + i % 4]) + " " + plain[16 + i % 3] for i in range(0, 60, 7)]
+    made = {r.doc.doc_id: r for r in span_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [made[i].text.split() for i in range(len(texts))] == cut_by_brute_force(texts, 12)
+    for i in (1, 3, 5):
+        assert made[i].text.split() == f"{plain[2 + 2 * i]} {plain[3 + 2 * i]}".split()
+        assert made[i].n_removed and made[i].copied_from == [i - 1]
+
+
+def test_passages_without_spaces(spark):
+    passage = "".join(chr(0x4E00 + 37 * i) for i in range(40)) + "。"
+    name = passage[:14]
+    texts = [f"甲乙{passage}丙丁", f"戊己{passage}庚辛", f"壬{name}癸"]
+    made = {r.doc.doc_id: r for r in span_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [made[i].text for i in range(3)] == [texts[0], "戊己庚辛", texts[2]]
+    assert made[2].n_removed == 0 and made[2].copied_from is None
+
+
 def test_repeated_passages_of_odd_rows(spark):
     docs = odd_documents(spark)
     made = span_dedup.remove_repeated_passages(docs)
