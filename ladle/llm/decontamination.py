@@ -1,10 +1,9 @@
 """Finds benchmark items in training documents, edited or paraphrased copies included.
 
-The corpus is scanned twice.  The first scan counts how often each item's word
-trigrams occur; of those found, an item's rarest half are its seeds.  The second finds seeds
-in the documents, and aligns the words around each hit with the item by
-Smith-Waterman.  The score is the alignment's share of a perfect one, so a copy
-with a few changed, missing or added words still scores high.
+Every word trigram of an item is a seed.  The words around each seed found in a
+document are aligned with the item by Smith-Waterman.  The score is the
+alignment's share of a perfect one, so a copy with a few changed, missing or
+added words still scores high.  A copy needs three unbroken words in a row to be found.
 
 Items are compared in blocks of at most block_items, each broadcast with one
 pass over the documents, so a benchmark of any size fits.
@@ -62,16 +61,6 @@ class Items:
         parts = np.split(words.hash, words.first[1:-1]) if texts else []
         return cls(ids, parts, keys[order], item[order], place[order])
 
-    def keep_rare(self, counts: dict[int, int], share: float) -> Items:
-        """Leave each item the rarest share of its seeds, of those that the corpus has at all."""
-        often = np.array([counts.get(int(k), 0) for k in self.seeds.view(np.int64)], np.int64)
-        order = np.lexsort((self.place, often, self.item))
-        order = order[often[order] > 0]
-        item = self.item[order]
-        rank = np.arange(len(order)) - np.searchsorted(item, item)
-        kept = np.sort(order[rank < np.ceil(np.bincount(item, minlength=len(self.ids))[item] * share)])
-        return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
-
 
 def align(items: list[np.ndarray], texts: list[np.ndarray], gap: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman score of each pair as a share of a perfect match, and the text word where it ends.
@@ -118,7 +107,13 @@ def find_items(texts: pa.Array, items: Items, least_score: float, group: int = 2
         start = np.maximum(part[:, 2] * size - size // 2, 0)
         first, last = words.first[part[:, 0]], words.first[part[:, 0] + 1]
         begin, stop = first + start, np.minimum(first + (part[:, 2] + 2) * size + size // 2, last)
-        scores, ends = align([items.words[i] for i in part[:, 1]], [words.hash[a:b] for a, b in zip(begin, stop)])
+        pairs = [(items.words[i], words.hash[a:b]) for i, a, b in zip(part[:, 1], begin, stop)]
+        # A score is at most the share of the item's words that the text has; common trigrams end here.
+        near = np.array([np.isin(item_words, around).mean() >= least_score for item_words, around in pairs])
+        if not near.any():
+            continue
+        part, start = part[near], start[near]
+        scores, ends = align(*zip(*(pair for pair, is_near in zip(pairs, near) if is_near)))
         for (r, i, _), score, end in zip(part.tolist(), scores.tolist(), (ends + start).tolist()):
             if score >= least_score and score > found.get((r, i), (0.0, 0))[0]:
                 found[r, i] = (score, end)
@@ -133,35 +128,19 @@ def item_blocks(benchmark: DataFrame, block_items: int, key: str = "item_id", te
         yield Items.of([r.id for r in block], [r.text for r in block])
 
 
-def seed_counts(texts: DataFrame, items: Items) -> dict[int, int]:
-    """How often each seed of a block occurs in the whole corpus."""
-    wanted = np.unique(items.seeds)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, _, _ = _seeds(_words(batch.column("text")))
-        found, n = np.unique(keys[among(keys, wanted)], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["seed", "n"])
-
-    rows = map_batches(texts, count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r.seed: r.n for r in rows.collect()}  # at most one row per trigram of the block
-
-
 def match_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
-                least_score: float = 0.5, rare_share: float = 0.5, block_items: int = 10_000) -> DataFrame:
+                least_score: float = 0.5, block_items: int = 10_000) -> DataFrame:
     """The documents' columns as struct ``doc``, and ``matches``: item, score and last matching word of each copy."""
-    texts = docs.select(F.col(text).cast("string").alias("text"))
     item_type = benchmark.schema[item_key].dataType.simpleString()
     kind = f"array<struct<item_id:{item_type},score:double,last_word:bigint>>"
     out = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"),
                       F.array().cast(kind).alias("matches"))
     schema = f"doc {out.schema['doc'].dataType.simpleString()}, text string, matches {kind}"
     for items in item_blocks(benchmark, block_items, item_key):
-        rare = items.keep_rare(seed_counts(texts, items), rare_share)
-
-        def match(batch: pa.RecordBatch, rare: Items = rare) -> pa.RecordBatch:
+        def match(batch: pa.RecordBatch, items: Items = items) -> pa.RecordBatch:
             lists = batch.column("matches").to_pylist() if len(batch) else []
-            for row, item, score, end in find_items(batch.column("text"), rare, least_score):
-                lists[row].append({"item_id": rare.ids[item], "score": score, "last_word": end})
+            for row, item, score, end in find_items(batch.column("text"), items, least_score):
+                lists[row].append({"item_id": items.ids[item], "score": score, "last_word": end})
             return batch.set_column(2, "matches", pa.array(lists, batch.column("matches").type))
 
         out = map_batches(out, match, schema)

@@ -50,6 +50,16 @@ def test_exact_and_edited_copies_are_found(spark):
     assert decontamination.drop_contaminated(docs, bench.where("false")).count() == docs.count()
 
 
+def test_edited_copy_is_found_beside_an_exact_one(spark):
+    item = prose(70, 36)
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    edited = [" ".join(f"new{i}" if i % every == every - 1 else w for i, w in enumerate(item.split(" ")))
+              for every in (6, 5, 4)]
+    for copies in ([item, *edited], edited, [item, edited[2]]):
+        found = decontamination.match_items(documents(spark, [*copies, prose(71, 50)]), bench)
+        assert {r.doc.doc_id for r in found.collect() if r.matches} == set(range(len(copies)))
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
