@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.llm.components import components
-from ladle.llm.tables import map_batches, settle, small_side
+from ladle.llm.tables import map_batches, settle, slices, small_side
 from ladle.llm.textkit import among, mix, runs, segments, utf8
 
 
@@ -62,16 +62,20 @@ def frequent_shingles(texts: DataFrame, size: int, most: int) -> np.ndarray:
     They only set the order of shingles, so a shingle missed costs time, not links.
     """
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, first = shingle_sets(batch.column("text"), size)
-        sets = np.add.reduceat(np.append(mix(keys), np.uint64(0)), first[:-1]) if len(first) > 1 else keys[:0]
-        _, one = np.unique(sets, return_index=True)  # equal sets count once: they become one class
-        chosen = np.zeros(len(first) - 1, bool)
-        chosen[one] = True
-        found, n = np.unique(keys[np.repeat(chosen, np.diff(first))], return_counts=True)
+        chosen, seen = [], set()
+        for part in slices(batch):
+            keys, first = shingle_sets(part.column("text"), size)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys))])
+            for a, b, total in zip(first, first[1:], (sums[first[1:]] - sums[first[:-1]]).tolist()):
+                if total not in seen:  # equal sets count once: they become one class
+                    seen.add(total)
+                    chosen.append(keys[a:b])
+        found, n = np.unique(np.concatenate(chosen or [np.zeros(0, np.uint64)]), return_counts=True)
         return pa.RecordBatch.from_arrays(
             [pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2].astype(np.int64))], ["shingle", "n"])
 
-    top = map_batches(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(
+    # Whole batches: counted in small parts, common shingles would look rare.
+    top = map_batches(texts, count, "shingle long, n long", most_bytes=1 << 26).groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(
         F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
     return top["shingle"].to_numpy().astype(np.int64)[::-1].copy().view(np.uint64)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ladle.session import checkpoint_root
 
+SLICE_BYTES = 1 << 21
+
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder, deleted when the session's JVM ends."""
@@ -40,14 +42,28 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most most_bytes; a longer row is a part of its own."""
+    if len(batch) <= 1 or batch.nbytes <= most_bytes:
+        yield batch
+        return
+    half = len(batch) // 2
+    yield from slices(batch.slice(0, half), most_bytes)
+    yield from slices(batch.slice(half), most_bytes)
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None],
-                schema: str) -> DataFrame:
-    """Apply a function to each Arrow batch of a DataFrame."""
+                schema: str, most_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Apply a function to the Arrow batches of a DataFrame, cut to most_bytes each.
+
+    Kernels need many times the memory of their texts, so a part's size bounds a worker's memory.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = make(batch)
-            if made is not None:
-                yield from made.to_batches() if isinstance(made, pa.Table) else [made]
+            for part in slices(batch, most_bytes):
+                made = make(part)
+                if made is not None:
+                    yield from made.to_batches() if isinstance(made, pa.Table) else [made]
 
     return df.mapInArrow(run, schema)
 
