@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.llm import (decontamination, ngram_join, packing, quality_classifier, quality_rules, sharding,
-                       span_dedup, token_counts, token_files, warc)
+from ladle.llm import (decontamination, importance_sampling, lexical_search, ngram_join, packing, quality_classifier,
+                       quality_rules, sharding, source_mixing, span_dedup, token_counts, token_files, warc)
 from ladle.llm.tables import settle
 
 
@@ -83,3 +83,20 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, source_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(lexical_search.build_index(_table(spark, source_dir, "documents")),
+                                 _table(spark, source_dir, "benchmark"))
+
+
+def benchmark_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark and draw one in twenty."""
+    return importance_sampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix all sources to weights of 1, 2 and 3 in turn, and count what the mix takes of each document."""
+    documents, mix = source_mixing.mix_sources(_table(spark, source_dir, "documents"))
+    return source_mixing.words_taken(documents, mix).select("doc_id", "source", "size", "source_size", "target", "taken")
