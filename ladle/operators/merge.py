@@ -69,18 +69,23 @@ def replace_window(target: DataFrame, fresh: DataFrame, in_window: Column) -> Da
 
 
 def type1_merge(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
-                id_col: str = "id") -> DataFrame:
+                id_col: str = "id", version: Sequence[str] = ()) -> DataFrame:
     """Type-1 upsert: the batch's rows overwrite stored rows of the same key and
     keep their surrogate ids; new keys get new ids above all existing ones.
 
-    ``delta`` has one row per key and no id column; batches are applied in
-    time order, so the last write wins.  Rows never leave the table.
+    ``delta`` has one row per key and no id column.  With ``version``, columns
+    of both sides, only a row greater by them overwrites, so an old batch can run
+    again; without it the last write wins.  Rows never leave the table.
     """
     from ladle.operators.keys import assign_keys
     keys = list(keys)
     if target is None:
         with_ids = assign_keys(delta, None, keys, id_col)
         return with_ids.select(id_col, *delta.columns)
+    if version:
+        stored = target.select(*keys, F.struct(*version).alias("__stored"))
+        delta = delta.join(stored, keys, "left").where(
+            F.col("__stored").isNull() | (F.struct(*version) > F.col("__stored"))).select(*delta.columns)
     with_ids = assign_keys(delta, target, keys, id_col).select(id_col, *delta.columns)
     kept = target.join(delta.select(*keys), keys, "left_anti").select(*with_ids.columns)
     return kept.unionByName(with_ids)

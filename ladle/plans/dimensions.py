@@ -71,7 +71,7 @@ def lines_as_of(m: Model) -> DataFrame:
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-1 user dimension with stable surrogate ids."""
-    return build_dim_users(Sources(spark, source_dir).user_docs)
+    return build_dim_users(Sources(spark, source_dir).user_docs).drop("update_ts")
 
 
 def dim_couriers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ dim_orders AS (
   FROM orders_delivery o LEFT JOIN rest_versions_f v
     ON v.restaurant_id = o.restaurant_id
    AND ((v.active_from <= o.ts AND o.ts < v.active_to)
-        OR (v.active_from = v.first_from AND o.ts < v.first_from)))"""
+        OR (v.active_from = v.first_from AND o.ts < v.first_from)
+        OR (o.ts IS NULL AND v.active_to = TIMESTAMP '2099-12-31')))"""
 
 _COURIER_NAMES = """
 courier_names AS (SELECT _id AS courier_id, max(name) AS courier_name FROM courier_feed GROUP BY 1)"""
@@ -555,7 +556,8 @@ WITH ev AS (
     SELECT id, event_ts, CASE WHEN json_valid(event_value) THEN json(event_value) END AS j
     FROM outbox WHERE event_type = 'user_rank')
   WHERE json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT')
-    AND json_type(j, '$.rank_id') IN ('BIGINT', 'UBIGINT')),
+    AND json_type(j, '$.rank_id') IN ('BIGINT', 'UBIGINT')
+  QUALIFY row_number() OVER (PARTITION BY CAST(json_extract(j, '$.user_id') AS BIGINT), event_ts ORDER BY id DESC) = 1),
 marked AS (
   SELECT *, lag(rank_id) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS prev,
     row_number() OVER (PARTITION BY user_id ORDER BY event_ts, id) AS rn FROM ev),

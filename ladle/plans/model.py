@@ -57,12 +57,13 @@ def latest_users(user_docs: DataFrame) -> DataFrame:
 def user_rows(user_docs: DataFrame) -> DataFrame:
     return latest_users(user_docs).select(F.col("_id").alias("user_id"),
                                           F.col("name").alias("user_name"),
-                                          F.col("login").alias("user_login"))
+                                          F.col("login").alias("user_login"), "update_ts")
 
 
 def build_dim_users(user_docs: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Type-1 users with stable surrogate ids."""
-    return type1_merge(existing, user_rows(user_docs), ["user_id"])
+    """Type-1 users with stable surrogate ids and the update time of the version they show."""
+    return type1_merge(existing, user_rows(user_docs), ["user_id"], 
+                       version=["update_ts", "user_name", "user_login"])
 
 
 def build_dim_couriers(courier_feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -193,16 +194,18 @@ def resolved_final_orders(order_docs: DataFrame, user_docs: DataFrame,
 
 
 def version_at(orders: DataFrame, versions: DataFrame, at: str = "ts") -> DataFrame:
-    """Attach the restaurant version valid at the order time, or the earliest
-    version when the order precedes them all (an equi-join on the restaurant
-    with a range condition; a restaurant has few versions)."""
+    """Attach the restaurant version valid at the order time, the earliest version
+    when the order precedes them all, or the open one when the order has no time
+    (an equi-join on the restaurant with a range condition; a restaurant has few
+    versions)."""
     v = versions.select(
         F.col("restaurant_id").alias("__rid"), F.col("active_from").alias("restaurant_active_from"),
         F.col("active_to").alias("__to"),
         F.min("active_from").over(Window.partitionBy("restaurant_id")).alias("__first"))
     cond = ((F.col("restaurant_id") == F.col("__rid"))
             & (((F.col("restaurant_active_from") <= F.col(at)) & (F.col(at) < F.col("__to")))
-               | ((F.col("restaurant_active_from") == F.col("__first")) & (F.col(at) < F.col("__first")))))
+               | ((F.col("restaurant_active_from") == F.col("__first")) & (F.col(at) < F.col("__first")))
+               | (F.col(at).isNull() & (F.col("__to") == ts_literal(OPEN_END)))))
     return orders.join(v, cond, "left").drop("__rid", "__to", "__first")
 
 

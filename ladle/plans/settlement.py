@@ -12,22 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ladle.functions.calendar import date_literal, midnight
-from ladle.functions.money import amount, processing_fee, restaurant_reward
+from ladle.functions.money import amount
 from ladle.operators.asof import asof_lookup
 from ladle.operators.incremental import closed_days
 from ladle.operators.merge import additive_merge, replace_window
 from ladle.operators.store import StateStore
 from ladle.plans.audits import rank_changes
 from ladle.plans.model import Model
+from ladle.plans.settlement_book import SETTLEMENT_COLUMNS, SETTLEMENT_KEY, SettlementBook, priced
 from ladle.schemas import CLOSED
 from ladle.session import new_state_dir
 from ladle.sources.tables import Sources
 
-SETTLEMENT_KEY = ["restaurant_id", "restaurant_active_from", "settlement_date"]
-SETTLEMENT_COLUMNS = SETTLEMENT_KEY[:2] + ["restaurant_name", "settlement_date", "orders_count",
-                                           "orders_total_sum", "orders_bonus_payment_sum",
-                                           "orders_bonus_granted_sum", "order_processing_fee",
-                                           "restaurant_reward_sum"]
 MEASURES = SETTLEMENT_COLUMNS[4:]
 DEFAULT_TODAY = dt.date(2024, 7, 1)
 
@@ -45,16 +41,9 @@ def build_settlement(sales_lines: DataFrame, today: dt.date,
     agg = lines.groupBy(*SETTLEMENT_KEY).agg(
         F.max("restaurant_name").alias("restaurant_name"),
         F.count_distinct("order_key").alias("orders_count"),
-        F.sum("total_sum").alias("__total"),
-        F.sum("bonus_payment").alias("__paid"),
-        F.sum("bonus_grant").alias("__granted"))
-    return agg.select(
-        "restaurant_id", "restaurant_active_from", "restaurant_name", "settlement_date",
-        "orders_count", amount(F.col("__total")).alias("orders_total_sum"),
-        amount(F.col("__paid")).alias("orders_bonus_payment_sum"),
-        amount(F.col("__granted")).alias("orders_bonus_granted_sum"),
-        processing_fee(F.col("__total")).alias("order_processing_fee"),
-        restaurant_reward(F.col("__total"), F.col("__paid")).alias("restaurant_reward_sum"))
+        F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("paid"),
+        F.sum("bonus_grant").alias("granted"))
+    return priced(agg)
 
 
 def touched_days(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -257,17 +246,14 @@ def settlement_refresh(spark: SparkSession, source_dir: str,
                        prior: dt.date = dt.date(2024, 4, 1),
                        today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Report stored at ``prior`` (from data seen by then), refreshed at
-    ``today``: days closed since the cursor and days touched by late data are
-    recomputed and replaced.  The applied window is stored with the output."""
+    ``today`` from nothing but the order versions and events that arrived since."""
     src = Sources(spark, source_dir)
-    store = StateStore(spark, new_state_dir(spark, "settlement_refresh"))
-    old_lines = store.save("lines", Model(_seen_by_settlement(src, prior)).sales_lines)
-    stored = store.save("report", build_settlement(old_lines, prior))
-    new_lines = store.save("lines", Model(src).sales_lines)
-    touched = touched_days(old_lines, new_lines)
-    out = store.save("report", refresh_settlement(stored, new_lines, today, prior, touched))
-    store.save("window", spark.createDataFrame([(prior, today)], "since date, until date"))
-    return out
+    book = SettlementBook(spark, new_state_dir(spark, "settlement_refresh"))
+    book.refresh(_seen_by_settlement(src, prior), prior)
+    cutoff = midnight(date_literal(prior))
+    book.refresh(src.override(order_docs=src.order_docs.where(F.col("update_ts") >= cutoff),
+                              outbox=src.outbox.where(F.col("event_ts") >= cutoff)), today)
+    return book.report()
 
 
 def settlement_window_log(spark: SparkSession, source_dir: str,
