@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ladle.functions.calendar import date_literal, midnight, ts_literal
+from ladle.operators.asof import asof_lookup
+from ladle.operators.running import running_totals
 
 
 def changed_since(df: DataFrame, ts_col: str, cursor: dt.datetime | None) -> DataFrame:
@@ -33,36 +34,42 @@ def bounded_batch(df: DataFrame, ts_col: str, cursor: dt.datetime | None, k: int
     return after.where(F.col(ts_col) <= kth)
 
 
-def batch_bounds(df: DataFrame, ts_col: str, k: int, cursor: dt.datetime | None = None,
-                 max_batches: int | None = None) -> list[dt.datetime]:
-    """Upper time bounds of successive bounded batches, draining from a cursor.
+def batch_starts(df: DataFrame, ts_col: str, k: int) -> DataFrame:
+    """When each of the successive bounded batches that drain ``df`` begins: batch_no and ``starts``.
 
-    Each step is one distributed top-k over the rows above the previous
-    bound; only the bound (a scalar) returns to the driver, as a loader's
-    saved cursor would.
+    Batches follow from one another, so a loader finds them one at a time.  Here
+    every update time is asked at once where the next batch would begin if one
+    began there.  Following these pointers twice, four times, eight times ahead
+    reaches all batches in as many steps as the logarithm of their number.
     """
-    keyed = df.select(ts_col).where(F.col(ts_col).isNotNull())
-    bounds: list[dt.datetime] = []
-    while max_batches is None or len(bounds) < max_batches:
-        after = changed_since(keyed, ts_col, cursor)
-        row = after.orderBy(ts_col).limit(k).agg(F.max(ts_col).alias("m")).first()
-        if row is None or row["m"] is None:
+    times = running_totals(df.where(F.col(ts_col).isNotNull()).groupBy(F.col(ts_col).alias("starts")).agg(
+        F.count(F.lit(1)).alias("n")), [F.col("starts")], {"before": F.col("n")})
+    times = times.select(F.lit(0).alias("all"), "starts", "before", (F.col("before") + F.col("n")).alias("after"),
+                         (F.col("before") + F.lit(k - 1)).alias("kth")).checkpoint()
+    end = times.agg(F.max("after")).first()[0] or 0
+    # A place is the number of rows before it.  The batch ends with the time of its k-th row.
+    ahead = asof_lookup(times.select("all", "before", "kth"), times.select("all", F.col("before").alias("at"), "after"),
+                        key="all", row_ts="kth", change_ts="at", values=["after"])
+    ahead = ahead.select(F.col("before").alias("place"), F.col("after").alias("next")).checkpoint()
+    reached = times.where("before = 0").select(F.col("before").alias("place"), F.lit(1).alias("batch_no"))
+    steps = 1
+    while end:
+        jumps = ahead.where(F.col("next") < end)
+        found = reached.join(jumps, "place").select(F.col("next").alias("place"), (F.col("batch_no") + steps).alias("batch_no"))
+        reached = reached.union(found).checkpoint()
+        if ahead.where("place = 0").first()["next"] >= end:
             break
-        cursor = row["m"]
-        bounds.append(cursor)
-    return bounds
-
-
-def number_batches(df: DataFrame, ts_col: str, bounds: Sequence[dt.datetime],
-                   col: str = "batch_no") -> DataFrame:
-    """Tag each row with the 1-based batch whose bound first covers its time."""
-    expr = None
-    for i, b in enumerate(bounds, start=1):
-        test = F.col(ts_col) <= ts_literal(b)
-        expr = F.when(test, F.lit(i)) if expr is None else expr.when(test, F.lit(i))
-    if expr is None:
-        expr = F.lit(None)
-    return df.withColumn(col, expr.cast("int"))
+        then = ahead.select(F.col("place").alias("next"), F.col("next").alias("then"))
+        ahead = ahead.join(then, "next", "left").select("place", F.coalesce("then", F.lit(end)).alias("next")).checkpoint()
+        steps *= 2
+    return times.join(reached, F.col("before") == F.col("place")).select("batch_no", "starts")
+
+
+def number_batches(df: DataFrame, ts_col: str, k: int, col: str = "batch_no") -> DataFrame:
+    """Each row with the 1-based number of the bounded batch that takes it (NULL without a time)."""
+    starts = batch_starts(df, ts_col, k).select(F.lit(0).alias("__all"), F.col("batch_no").alias(col), "starts")
+    return asof_lookup(df.withColumn("__all", F.lit(0)), starts, key="__all", row_ts=ts_col, change_ts="starts",
+                       values=[col]).drop("__all")
 
 
 def high_water_mark(df: DataFrame, col: str) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ladle.functions.calendar import date_literal, midnight, ts_literal
-from ladle.operators.incremental import (batch_bounds, bounded_batch, changed_since as _since,
+from ladle.operators.incremental import (bounded_batch, changed_since as _since,
                                          closed_days, from_previous_month, number_batches)
 from ladle.operators.latest import latest_order_versions
 from ladle.schemas import (BONUS_TRANSACTION, DELIVERY_START_TS, DOCUMENT_BATCH_ROWS,
@@ -92,7 +92,7 @@ def document_batches(spark: SparkSession, source_dir: str,
                      k: int = DOCUMENT_BATCH_ROWS) -> DataFrame:
     """Every order version tagged with the bounded batch that drains it."""
     docs = Sources(spark, source_dir).order_docs.select("_id", "update_ts", "final_status")
-    return number_batches(docs, "update_ts", batch_bounds(docs, "update_ts", k))
+    return number_batches(docs, "update_ts", k)
 
 
 def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -117,6 +118,25 @@ def drop_overlap(loaded: DataFrame, pull: DataFrame) -> DataFrame:
                       ["delivery_id"]).select(*DELIVERY_COLUMNS)
 
 
+def stage_records(src: Sources, store: StateStore) -> DataFrame:
+    """Stage the document collections and the outbox, each as a table of its own, and
+    return all staged records: source, object_id, update_ts and object_value.
+
+    ``src`` may be columnar tables or exports; the staged records are the same.
+    """
+    staged = []
+    for table, kind in (("user_docs", USERS), ("restaurant_docs", RESTAURANTS), ("order_docs", ORDERS)):
+        new, _cursor = document_run(None, getattr(src, table), kind, None, k=None)
+        staged.append((kind.name, new))
+    staged.append(("outbox", src.outbox.select(F.col("id").cast("string").alias("object_id"),
+                                               F.col("event_value").alias("object_value"),
+                                               F.col("event_ts").alias("update_ts"))))
+    saved = [(name, store.save(f"staged_{name}", rows, defer=True)) for name, rows in staged]
+    store.commit()
+    return reduce(DataFrame.unionByName, [rows.select(
+        F.lit(name).alias("source"), "object_id", "update_ts", "object_value") for name, rows in saved])
+
+
 # ------------------------------------------------------------ entry points
 
 

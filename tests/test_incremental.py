@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
-from ladle.operators.incremental import batch_bounds, bounded_batch, number_batches
+from ladle.operators.incremental import bounded_batch, number_batches
 from ladle.operators.keys import assign_keys
 from ladle.plans.model import build_dim_restaurants, build_dim_users, staged_deliveries
 from ladle.plans.staging import ORDERS, USERS, delivery_pull, document_run, outbox_run
@@ -29,11 +31,24 @@ def test_bounded_batch_extends_through_ties(spark):
     assert first.count() == 3
     top = first.agg(F.max("update_ts")).first()[0]
     assert bounded_batch(df, "update_ts", top, 2).count() == 1
-    bounds = batch_bounds(df, "update_ts", 2)
-    tagged = number_batches(df, "update_ts", bounds)
+    tagged = number_batches(df, "update_ts", 2)
     assert sorted(r["batch_no"] for r in tagged.collect()) == [1, 1, 1, 2]
 
 
+@pytest.mark.parametrize("k", [1, 7, 1000])
+def test_batches_equal_a_loader_that_drains_one_at_a_time(spark, k):
+    dice = random.Random(k)
+    times = [dt.datetime(2024, 1, 1) + dt.timedelta(microseconds=dice.choice([1, 60]) * dice.randrange(40)) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(times)) + [(300, None)], "_id int, update_ts timestamp_ntz")
+    left, expected, batch = sorted(times), {300: None}, 0
+    while left:
+        batch, last = batch + 1, left[:k][-1]
+        expected |= {i: batch for i, t in enumerate(times) if left[0] <= t <= last}
+        left = [t for t in left if t > last]
+    assert {r._id: r.batch_no for r in number_batches(df, "update_ts", k).collect()} == expected
+    assert number_batches(df.limit(0), "update_ts", k).count() == 0
+
+
 def test_assign_keys_keeps_ids_and_grows(spark):
     first = spark.createDataFrame([("b",), ("d",)], "k string")
     ids1 = assign_keys(first, None, ["k"])
