@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladle.operators import running
 from ladle.session import checkpoint_root
 
 SLICE_BYTES = 1 << 21
@@ -38,22 +39,8 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column], name: str) -> DataFrame:
-    """Settled rows with the sum of each value over all rows before them in the given order.
-
-    The order is split over tasks by range, so no task gets all rows or all of a
-    hot key, as long as the order's columns tell its rows apart.
-    """
-    placed = settle(df.withColumns({f"{k}_own": v for k, v in values.items()}).repartitionByRange(*order)
-                    .withColumn("part", F.spark_partition_id()), name)
-    earlier = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("part").agg(*[F.sum(f"{k}_own").alias(f"{k}_part") for k in values])
-    # One row per task of the split above.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", *[F.coalesce(F.sum(f"{k}_part").over(before), F.lit(0)).alias(f"{k}_part")
-                                    for k in values])
-    made = placed.withColumns({k: F.coalesce(F.sum(f"{k}_own").over(earlier), F.lit(0)) for k in values}).join(
-        F.broadcast(starts), "part")
-    return made.select(*df.columns, *[(F.col(k) + F.col(f"{k}_part")).cast("long").alias(k) for k in values])
+    """Each row with the sum of each value over all rows before it in the given order; stored as a settled table."""
+    return running.running_totals(df, order, values, lambda placed: settle(placed, name))
 
 
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
