@@ -81,5 +81,9 @@ class StateStore:
             return None
         return self.spark.read.parquet(self._latest[name][1])
 
+    def get_all(self, names: list[str]) -> DataFrame | None:
+        """The rows of several tables of one schema, read as one; None without tables."""
+        return self.spark.read.parquet(*[self._latest[n][1] for n in names]) if names else None
+
     def names(self) -> list[str]:
         return sorted(self._latest)

@@ -3,15 +3,16 @@
 A refresh reads only what arrived since the last one: new bonus events and new
 order versions.  From them it works out which orders changed, takes off what
 those orders had added to the mart and adds what they add now.  Nothing stored
-is rewritten, and no event is parsed twice.  The book has three tables that only
+is rewritten, and no event is parsed twice.  The book has four tables that only
 grow, all with at most a row per changed order and refresh:
 
 * ``sold``: lines and amounts of each order's events, per order, user and restaurant;
 * ``orders``: the order versions that were the latest of a refresh;
-* ``changes``: signed lines, orders and amounts per restaurant version and day.
+* ``entries``: signed lines and amounts per order, restaurant version and day;
+* ``changes``: the entries of a refresh added up over its orders.
 
-The mart is the sum of the changes.  An order is one in ``changes`` while it has
-lines and is closed, so the number of distinct orders can fall as well as rise.
+The mart is the sum of the changes.  An order counts as one while it has lines and
+is closed, so the number of distinct orders can fall as well as rise.
 Sums are kept with the number of values in them: a sum of no values is NULL.
 
 A line counts if its product was on its restaurant's open menu when its event was
@@ -41,6 +42,8 @@ SETTLEMENT_COLUMNS = SETTLEMENT_KEY[:2] + ["restaurant_name", "settlement_date",
                                            "restaurant_reward_sum"]
 SUMS = {"total": "product_cost", "paid": "bonus_payment", "granted": "bonus_grant"}
 COUNTED = ["lines", *[f"{s}_values" for s in SUMS], *SUMS]
+MEASURES = ["orders", *COUNTED]
+ENTRY = [*SETTLEMENT_KEY, "restaurant_name"]
 BUYER = ["order_id", "order_user_id", "restaurant_id"]
 
 
@@ -55,9 +58,14 @@ def priced(totals: DataFrame) -> DataFrame:
         restaurant_reward(F.col("total"), F.col("paid")).alias("restaurant_reward_sum"))
 
 
-def _added(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _added(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Counts and sums added up per key."""
-    return rows.groupBy(*keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in COUNTED])
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in measures])
+
+
+def _moves(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed rows added up per key, without those that come to nothing."""
+    return _added(rows, keys, MEASURES).where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in MEASURES]))
 
 
 def event_sales(arrived: Sources) -> DataFrame:
@@ -79,7 +87,8 @@ def settled(sold: DataFrame, orders: DataFrame, arrived: Sources) -> DataFrame:
     named = closed.join(names, ["restaurant_id", "restaurant_active_from"], "left").select(
         F.col("order_key").alias("order_id"), F.col("user_id").alias("order_user_id"), "restaurant_id",
         "restaurant_active_from", "restaurant_name", F.to_date("ts").alias("settlement_date"))
-    return _added(sold, BUYER).join(named, BUYER).withColumn("orders", F.lit(1).cast("long"))
+    return _added(sold, BUYER, COUNTED).join(named, BUYER).select(
+        "order_id", *ENTRY, F.lit(1).cast("long").alias("orders"), *COUNTED)
 
 
 class SettlementBook:
@@ -90,8 +99,7 @@ class SettlementBook:
 
     def _before(self, day: dt.date, table: str) -> DataFrame | None:
         """What refreshes of earlier days entered in a table."""
-        parts = [self.store.get(n) for n in self.store.names() if f"{table}-" <= n < f"{table}-{day}"]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        return self.store.get_all([n for n in self.store.names() if f"{table}-" <= n < f"{table}-{day}"])
 
     def window(self) -> tuple[dt.date | None, dt.date] | None:
         """The last window of days applied, as (since, until)."""
@@ -105,32 +113,28 @@ class SettlementBook:
         if last is not None and today <= last[1]:
             return
         s = self.store
+        sold, orders, entries = (self._before(today, table) for table in ("sold", "orders", "entries"))
         new_sold = s.save(f"sold-{today}", event_sales(arrived), defer=True)
-        rank = [c.split(".")[0] for c in ORDER_VERSION_RANK]
-        latest = latest_order_versions(arrived.order_docs, keep=list(dict.fromkeys(rank)))
-        sold, orders = self._before(today, "sold"), self._before(today, "orders")
-        new_orders = s.save(f"orders-{today}", latest, defer=True)
-        now = settled(new_sold, new_orders, arrived)
-        if sold is not None:
+        rank = list(dict.fromkeys(c.split(".")[0] for c in ORDER_VERSION_RANK))
+        new_orders = s.save(f"orders-{today}", latest_order_versions(arrived.order_docs, keep=rank), defer=True)
+        if sold is None:
+            moved = settled(new_sold, new_orders, arrived)
+        else:
             changed = new_sold.select("order_id").union(new_orders.select("_id")).distinct()
-            old_sold = s.save("touched_sold", sold.join(changed, "order_id", "left_semi"), defer=True)
-            old_orders = s.save("touched_orders", latest_order_versions(orders.join(
-                changed, F.col("_id") == F.col("order_id"), "left_semi")), defer=True)
-            before = settled(old_sold, old_orders, arrived)
-            after = settled(old_sold.unionByName(new_sold),
-                            latest_order_versions(old_orders.unionByName(new_orders)), arrived)
-            now = after.unionByName(before.select(*[(-F.col(c)).alias(c) if c in (*COUNTED, "orders") else c
-                                                    for c in before.columns]))
-        keys = [*SETTLEMENT_KEY, "restaurant_name"]
-        sums = now.groupBy(*keys).agg(*[F.sum(c).cast(now.schema[c].dataType).alias(c) for c in (*COUNTED, "orders")])
-        moved = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in (*COUNTED, "orders")])
-        s.save(f"changes-{today}", sums.where(moved), defer=True)
+            now = settled(sold.join(changed, "order_id", "left_semi").unionByName(new_sold),
+                          orders.join(changed, F.col("_id") == F.col("order_id"), "left_semi").unionByName(new_orders),
+                          arrived)
+            before = entries.join(changed, "order_id", "left_semi")
+            moved = now.unionByName(before.select(*[(-F.col(c)).alias(c) if c in MEASURES else c for c in before.columns]))
+        entered = s.save(f"entries-{today}", _moves(moved, ["order_id", *ENTRY]), defer=True)
+        s.save(f"changes-{today}", _moves(entered, ENTRY), defer=True)
         s.save("window", s.spark.createDataFrame([(last and last[1], today)], "since date, until date"))
 
     def report(self) -> DataFrame:
         """The mart for all days closed before the last refresh's day."""
         until = self.window()[1]
-        sums = self._before(until + dt.timedelta(days=1), "changes").where(F.col("settlement_date") < date_literal(until)).groupBy(*SETTLEMENT_KEY).agg(
+        changes = self._before(until + dt.timedelta(days=1), "changes")
+        sums = changes.where(F.col("settlement_date") < date_literal(until)).groupBy(*SETTLEMENT_KEY).agg(
             F.max("restaurant_name").alias("restaurant_name"), F.sum("orders").alias("orders_count"),
             *[F.sum(c).alias(c) for c in COUNTED])
         known = {s: F.when(F.col(f"{s}_values") > 0, F.col(s).cast("decimal(24,2)")) for s in SUMS}
