@@ -2,9 +2,9 @@
 
 Fixed cutoffs fail on corpora that mix languages and sites: what is odd in one
 is normal in another.  Here each measure's cutoff is an upper fence (median
-plus a multiple of the upper quartile's distance) read from a KLL quantile
-sketch of its language and source.  Sketches merge, so a hot source is summed
-before the shuffle, and a source with few documents borrows the merged sketch
+plus a multiple of an upper quantile's distance) read from KLL quantile
+sketches of its language and source.  Sketches merge, so a hot source is summed
+before the shuffle, and a source with few documents leans on the merged sketch
 of its language.  The cutoffs are then joined back to filter the documents.
 
 Defined results: NULL and empty texts have no words and fail; NULL language or
@@ -14,6 +14,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,10 +27,25 @@ from ladle.llm.textkit import IS_SPACE, byte_set, per_row, repeated, runs, segme
 SYMBOLS = byte_set(b"#*$%&|<>")
 NEWLINE = byte_set(b"\n")
 
-# Least distance of a fence from the median, so that a measure that is nearly
-# constant in a clean source does not reject the first small deviation.
-RATIOS = {"symbol_share": 0.04, "upper_share": 0.2, "repeat_share": 0.4, "dup_line_share": 0.4,
-          "word_length": 3.0}
+
+
+@dataclass(frozen=True)
+class Fence:
+    """A measure's cutoff: its median plus ``reach`` times the distance from there to an upper quantile.
+
+    ``least`` is the smallest distance allowed, for measures that are 0 in most texts.
+    """
+
+    quantile: float
+    reach: float
+    least: float = 0.0
+
+
+# Measures that spread around a median take their spread from the upper quartile.
+# Repetition is rare, so its spread shows only in the highest hundredth.  Clean text
+# has next to no symbols: their share needs a fixed room of one in 25 characters.
+FENCES = {"word_length": Fence(0.75, 10), "upper_share": Fence(0.75, 30), "repeat_share": Fence(0.99, 4),
+          "dup_line_share": Fence(0.99, 4), "symbol_share": Fence(0.75, 4, least=0.04)}
 
 
 def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -83,30 +100,34 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (m.n_words < min_words) | (100 * m.n_repeat_words > max_repeat_percent * m.n_words)
 
 
-def cutoffs(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), reach: float = 4.0,
-            min_group: int = 100) -> DataFrame:
+def cutoffs(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), prior: int = 100) -> DataFrame:
     """One row per language and source: the greatest accepted value of each measure.
 
-    Sketches cover every document that passes the base rules.  The fence of a
-    source may not lie above its language's fence by more than the language's
-    own spread, so a source made mostly of junk does not set its own standard.
+    Sketches cover every document that passes the base rules.  A source's fence is
+    averaged with its language's, which counts as ``prior`` documents, so it gains
+    weight with every document.  It may lie at most twice as far from the language's
+    median as the language's fence, so a source made mostly of junk does not set its
+    own standard.
     """
     lang, source = by
     rows = measured.where(~base_failed()).select(
         F.col(f"doc.{lang}").alias("lang"), F.col(f"doc.{source}").alias("source"),
         *[v.alias(k) for k, v in shares().items()])
     own = settle(rows.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in RATIOS]), "quality-sketches")
-    whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in RATIOS])
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in FENCES]), "quality-sketches")
+    whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in FENCES])
+
+    def limit(measure: str, fence: Fence) -> Column:
+        def at(sketch: str) -> tuple[Column, Column]:
+            middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, fence.quantile))
+            return middle, F.greatest(fence.reach * (upper - middle), F.lit(fence.least))
 
-    def fence(sketch: Column, least: float) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + reach * F.greatest(upper - middle, F.lit(least / reach))
+        (middle, room), (middle_all, room_all) = at(measure), at(f"{measure}_all")
+        blended = (F.col("n") * (middle + room) + prior * (middle_all + room_all)) / (F.col("n") + prior)
+        return F.least(blended, middle_all + 2 * room_all)
 
     joined = own.join(whole.withColumnRenamed("lang", "lang_all"), F.col("lang").eqNullSafe(F.col("lang_all")))
-    return joined.select("lang", "source", *[
-        F.when(F.col("n") >= min_group, F.least(fence(F.col(k), least), fence(F.col(f"{k}_all"), least) + least))
-        .otherwise(fence(F.col(f"{k}_all"), least)).alias(f"max_{k}") for k, least in RATIOS.items()])
+    return joined.select("lang", "source", *[limit(k, f).alias(f"max_{k}") for k, f in FENCES.items()])
 
 
 def judge(measured: DataFrame, limits: DataFrame, by: tuple[str, str] = ("lang", "source"),
