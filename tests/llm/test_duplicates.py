@@ -148,6 +148,22 @@ def test_passages_are_cut_to_their_edges_wherever_they_begin(spark):
         assert made[i].n_removed and made[i].copied_from == [i - 1]
 
 
+def test_long_passages_are_cut_from_the_middle_of_sentences(spark):
+    """Excerpts of 40 words and more begin and end anywhere, in texts with many, some or no sentence ends."""
+    dice, texts = random.Random(11), []
+    shared = [prose(700 + i, 200).replace(".", "" if i % 3 else ".") for i in range(12)]
+    for i in range(60):
+        words, own = shared[i % 12].split(), prose(800 + i, 90).replace(".", "" if i % 2 else ".").split()
+        size, at = dice.randint(40, 120) if i >= 12 else len(words), dice.randint(0, 90)
+        begin = dice.randint(0, len(words) - size)
+        texts.append(" ".join(own[:at] + words[begin:begin + size] + own[at:]))
+    made = {r.doc.doc_id: r.text.split() for r in span_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    least, most = (cut_by_brute_force(texts, length) for length in (40, 12))
+    assert sum(map(len, least)) < sum(len(t.split()) for t in texts) - 1000
+    for i in range(60):  # every copy of 40 words goes, and nothing that is no copy of 12
+        assert set(most[i]) <= set(made[i]) <= set(least[i])
+
+
 def test_passages_without_spaces(spark):
     passage = "".join(chr(0x4E00 + 37 * i) for i in range(40)) + "。"
     name = passage[:14]
