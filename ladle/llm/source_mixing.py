@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ladle.llm.tables import running_totals, settle, small_side
 
 BREAKS = " \t\n\v\f\r"
-ROUNDS = 24
+ROUNDS = 12
 UNIT = 1 << 32  # a whole block, in draws
 
 
@@ -106,7 +106,8 @@ def draw_counts(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     return sure.union(drawn).groupBy("number", "shard").agg(F.sum("taken").alias("taken"))
 
 
-def fill_slots(counts: DataFrame, sources: DataFrame, max_repeats: int, seed: int, broadcast_rows: int) -> DataFrame:
+def fill_slots(counts: DataFrame, sources: DataFrame, max_repeats: int, seed: int, broadcast_rows: int,
+               task_slots: int = 50_000) -> DataFrame:
     """(number, block, shard, place): the block of every slot, mixed within its shard."""
     counted = running_totals(counts, [F.col("number"), F.col("shard")], {"before": F.col("taken")}, "drawn-counts")
     firsts = small_side(settle(counted.groupBy("number").agg(F.min("before").alias("own")), "slot-starts"), broadcast_rows)
@@ -118,12 +119,15 @@ def fill_slots(counts: DataFrame, sources: DataFrame, max_repeats: int, seed: in
     placed = settle(running_totals(kept, [F.col("shard"), F.col("number")], {"at": F.col("taken")}, "shard-slots"), "shard-slots")
     shards = small_side(settle(placed.groupBy("shard").agg(F.min("at").alias("low"), F.sum("taken").alias("slots")),
                                "shard-sizes"), broadcast_rows)
-    each = placed.join(shards, "shard").repartition("number", "shard").select(
+    # A few rows become very many here: dealt out by their slots, not by their bytes.
+    tasks = (placed.agg(F.sum("taken")).first()[0] or 0) // task_slots + 1
+    each = placed.join(shards, "shard").repartition(tasks).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1)).alias("i"))
     slot = F.col("first") + F.col("i")
     turn = F.floor(slot / F.col("n_blocks"))
-    return each.select("number", permuted(slot - turn * F.col("n_blocks"), F.col("n_blocks"), F.lit(seed), F.col("number"), turn).alias("block"),
-                       "shard", permuted(F.col("at") - F.col("low") + F.col("i"), F.col("slots"), F.lit(seed), F.col("shard")).alias("place"))
+    return settle(each.select("number", permuted(slot - turn * F.col("n_blocks"), F.col("n_blocks"), F.lit(seed), F.col("number"), turn).alias("block"),
+                       "shard", permuted(F.col("at") - F.col("low") + F.col("i"), F.col("slots"), F.lit(seed), F.col("shard")).alias("place")),
+                  "filled-slots")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", text: str = "text",
