@@ -14,14 +14,12 @@ BYTE_LETTERS = str.maketrans({b: chr(256 + i) for i, b in enumerate(_REST)})
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 plain = re.compile(f"[\x00-\x1b\x20-\x7f{LETTERS}]+").fullmatch
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
-split_spaced = re.compile(
-    rf"{_ENDINGS}| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+").findall
 split_bare = re.compile(rf"{_ENDINGS}|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+").findall
 
 
-def byte_letters(word: str) -> str:
-    """The word's UTF-8 bytes as the letters that vocabulary files use for them."""
-    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+def byte_letters(word: str, encoding: str = "utf-8") -> str:
+    """The word's bytes as the letters that vocabulary files use for them."""
+    return word.encode(encoding).decode("latin-1").translate(BYTE_LETTERS)
 
 
 class Remembered(dict):
