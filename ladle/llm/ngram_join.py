@@ -74,8 +74,8 @@ def frequent_shingles(texts: DataFrame, size: int, most: int) -> np.ndarray:
         return pa.RecordBatch.from_arrays(
             [pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2].astype(np.int64))], ["shingle", "n"])
 
-    # Whole batches: counted in small parts, common shingles would look rare.
-    top = map_batches(texts, count, "shingle long, n long", most_bytes=1 << 26).groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(
+    # Large parts: counted in small ones, common shingles would look rare.
+    top = map_batches(texts, count, "shingle long, n long", most_bytes=1 << 24).groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(
         F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
     return top["shingle"].to_numpy().astype(np.int64)[::-1].copy().view(np.uint64)
 
