@@ -5,29 +5,31 @@ document are aligned with the item by Smith-Waterman.  The score is the
 alignment's share of a perfect one, so a copy with a few changed, missing or
 added words still scores high.  A copy needs three unbroken words in a row to be found.
 
-Items are compared in blocks of at most block_items, each broadcast with one
-pass over the documents, so a benchmark of any size fits.
+Tasks write the items to the shared folder in blocks and compare each slice of
+documents with one block after another, so a benchmark of any size fits: the
+driver sees file names only, and a worker holds one block at a time.
 
 Defined results: NULL and empty texts match nothing; items of fewer than three
 words say too little to be copies and are ignored; repeated items and documents
-are reported each.
+are reported each; of equally good alignments the earliest in the text counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.llm.tables import map_batches
+from ladle.llm.stores import locate, new_file
+from ladle.llm.tables import map_batches, work_folder
 from ladle.llm.textkit import Segments, among, byte_set, runs, segments, utf8
 
 SEED_WORDS = 3
+BLOCK_BYTES = 1 << 23
 NOT_LETTERS = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 PAD_ITEM, PAD_TEXT = np.uint64(1), np.uint64(2)  # equal to no word and not to each other
 
@@ -89,10 +91,10 @@ def align(items: list[np.ndarray], texts: list[np.ndarray], gap: float = 1.0) ->
     return best / (2 * np.array([len(a) for a in items])), end
 
 
-def find_items(texts: pa.Array, items: Items, least_score: float, group: int = 256) -> list[tuple[int, int, float, int]]:
+def find_items(words: Segments, seeds: tuple[np.ndarray, np.ndarray, np.ndarray], items: Items, least_score: float,
+               group: int = 256) -> list[tuple[int, int, float, int]]:
     """(row, item, score, last matching word) for the best alignment of each row and item."""
-    words = _words(texts)
-    keys, row, place = _seeds(words)
+    keys, row, place = seeds
     hit = np.flatnonzero(among(keys, items.seeds))
     lo, hi = (np.searchsorted(items.seeds, keys[hit], side) for side in ("left", "right"))
     each = np.repeat(np.arange(len(hit)), hi - lo)
@@ -120,31 +122,55 @@ def find_items(texts: pa.Array, items: Items, least_score: float, group: int = 2
     return [(r, i, score, end) for (r, i), (score, end) in sorted(found.items())]
 
 
-def item_blocks(benchmark: DataFrame, block_items: int, key: str = "item_id", text: str = "text") -> Iterator[Items]:
-    """The benchmark in blocks, streamed to the planner one partition at a time."""
+def store_items(benchmark: DataFrame, key: str, text: str, block_items: int) -> list[str]:
+    """Write the items in blocks of at most block_items to the shared folder; returns the files' paths."""
+    home = work_folder(benchmark.sparkSession, "benchmark-items")
     rows = benchmark.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).where(
-        F.col("text").isNotNull()).toLocalIterator()
-    while block := list(islice(rows, block_items)):
-        yield Items.of([r.id for r in block], [r.text for r in block])
+        F.col("text").isNotNull())
+    size = rows.agg(F.count("*").alias("items"), F.sum(F.octet_length("text").cast("long")).alias("bytes")).first()
+    blocks = max(-(-size["items"] // block_items), (size["bytes"] or 0) // BLOCK_BYTES, 1)
+
+    def write(batch: pa.RecordBatch) -> pa.RecordBatch:
+        paths = []
+        for first in range(0, len(batch), block_items):
+            paths.append(new_file(home, ".arrow"))
+            store, inner = locate(paths[-1])
+            with store.open_output_stream(inner) as out, pa.ipc.new_file(out, batch.schema) as block:
+                block.write_batch(batch.slice(first, block_items))
+        return pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], ["path"])
+
+    return [r.path for r in map_batches(rows.repartition(blocks), write, "path string", BLOCK_BYTES).collect()]
+
+
+@lru_cache(maxsize=1)
+def read_items(path: str) -> Items:
+    """A stored block; the last one read stays in the worker's memory."""
+    store, inner = locate(path)
+    with store.open_input_file(inner) as source:
+        block = pa.ipc.open_file(source).read_all()
+    return Items.of(block.column("id").to_pylist(), block.column("text").to_pylist())
 
 
 def match_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
-                least_score: float = 0.5, block_items: int = 10_000) -> DataFrame:
+                item_text: str = "text", least_score: float = 0.5, block_items: int = 10_000) -> DataFrame:
     """The documents' columns as struct ``doc``, and ``matches``: item, score and last matching word of each copy."""
     item_type = benchmark.schema[item_key].dataType.simpleString()
     kind = f"array<struct<item_id:{item_type},score:double,last_word:bigint>>"
-    out = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"),
-                      F.array().cast(kind).alias("matches"))
-    schema = f"doc {out.schema['doc'].dataType.simpleString()}, text string, matches {kind}"
-    for items in item_blocks(benchmark, block_items, item_key):
-        def match(batch: pa.RecordBatch, items: Items = items) -> pa.RecordBatch:
-            lists = batch.column("matches").to_pylist() if len(batch) else []
-            for row, item, score, end in find_items(batch.column("text"), items, least_score):
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"),
+                       F.array().cast(kind).alias("matches"))
+    blocks = store_items(benchmark, item_key, item_text, block_items)
+
+    def match(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = _words(batch.column("text"))
+        seeds, lists = _seeds(words), [[] for _ in range(len(batch))]
+        for items in map(read_items, blocks):
+            for row, item, score, end in find_items(words, seeds, items, least_score):
                 lists[row].append({"item_id": items.ids[item], "score": score, "last_word": end})
-            return batch.set_column(2, "matches", pa.array(lists, batch.column("matches").type))
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc"), pa.array(lists, batch.column("matches").type)], ["doc", "matches"])
 
-        out = map_batches(out, match, schema)
-    return out.drop("text")
+    found = map_batches(rows, match, f"doc {rows.schema['doc'].dataType.simpleString()}, matches {kind}")
+    return found.withColumn("matches", F.sort_array("matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

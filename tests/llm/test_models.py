@@ -60,6 +60,29 @@ def test_edited_copy_is_found_beside_an_exact_one(spark):
         assert {r.doc.doc_id for r in found.collect() if r.matches} == set(range(len(copies)))
 
 
+def test_matches_equal_plain_search_for_any_block_size(spark):
+    """Every document against every item by plain alignment, where they share three words in a row."""
+    dice = random.Random(3)
+    items = [prose(100 + i, dice.randint(3, 30)) for i in range(12)]
+    texts = []
+    for i in range(40):
+        words = items[dice.randrange(12)].split(" ")
+        edited = [dice.choice(words) if dice.random() < 0.03 * (i % 8) else w for w in words if dice.random() > 0.02 * (i % 5)]
+        texts.append(" ".join([prose(200 + i, dice.randint(1, 60)), *edited, prose(300 + i, dice.randint(1, 60))]))
+    threes = lambda words: {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+    split = lambda text: "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.lower()).split()
+    expected = {}
+    for d, text in enumerate(map(split, texts)):
+        for i, item in enumerate(map(split, items)):
+            if threes(item) & threes(text) and (score := plain_alignment(item, text)) >= 0.5:
+                expected[d, i] = round(score, 5)
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    for block_items in (5, 1000):
+        rows = decontamination.match_items(documents(spark, texts), bench, block_items=block_items).collect()
+        assert {(r.doc.doc_id, m.item_id): round(m.score, 5) for r in rows for m in r.matches} == expected
+    assert len(expected) > 25
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
