@@ -393,6 +393,24 @@ GROUP BY restaurant_id, restaurant_active_from, settlement_date"""
 
 SETTLEMENT_REPORT = _FACT_CTES + _SETTLEMENT_SELECT
 
+SALES_CONTROL_TOTALS = _FACT_CTES + """,
+outcomes AS (
+  SELECT p.event_id, p.event_ts,
+    CASE WHEN p.status <> 'ok' OR NOT r.user_resolved THEN 'rejected'
+         WHEN NOT e.matched THEN 'pending'
+         WHEN d.order_status = 'CLOSED' AND d.ts < TIMESTAMP '2024-07-01 00:00:00' THEN 'settled'
+         ELSE 'unsettled' END AS outcome,
+    coalesce((SELECT sum(product_cost) FROM lines l WHERE l.event_id = p.event_id), 0) AS payload,
+    coalesce((SELECT sum(total_sum) FROM fact f WHERE f.event_id = p.event_id), 0) AS loaded
+  FROM parsed p
+  LEFT JOIN resolved r ON r.event_id = p.event_id
+  LEFT JOIN event_orders e ON e.event_id = p.event_id
+  LEFT JOIN dim_orders d ON d.order_key = e.order_id)
+SELECT year(event_ts) AS year, month(event_ts) AS month, outcome, count(*) AS events,
+  CAST(sum(payload) AS DECIMAL(28,4)) AS payload_sum, CAST(sum(loaded) AS DECIMAL(28,4)) AS fact_sum,
+  CAST(sum(payload) - sum(loaded) AS DECIMAL(28,4)) AS missing_sum
+FROM outcomes GROUP BY ALL"""
+
 RESTAURANT_MONTHLY_REVENUE = _FACT_CTES + ", settlement AS (" + _SETTLEMENT_SELECT + """)
 SELECT restaurant_id, CAST(year(settlement_date) AS INTEGER) AS settlement_year,
   CAST(month(settlement_date) AS INTEGER) AS settlement_month,

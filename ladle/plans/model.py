@@ -353,7 +353,8 @@ class Model:
         orders = self.dim_orders.select(F.col("order_key").alias("order_id"),
                                         F.col("user_id").alias("order_user_id"),
                                         F.col("restaurant_id").alias("order_restaurant_id"),
-                                        F.col("ts").alias("order_ts"),
+                                        F.col("restaurant_active_from").alias("order_active_from"),
+                                        F.col("ts").alias("order_ts"), "order_status",
                                         F.lit(True).alias("matched"))
         return (ev.join(orders, ["order_id", "order_user_id"], "left")
                 .withColumn("matched", F.coalesce("matched", F.lit(False))))
@@ -362,8 +363,8 @@ class Model:
     def matched_lines(self) -> DataFrame:
         """Payment lines of matched events, typed, with the order's restaurant and time."""
         ev = self.event_orders.where(F.col("matched"))
-        return explode_lines(ev, ["event_id", "event_ts", "event_value", "order_id",
-                                  "order_restaurant_id", "order_ts"])
+        return explode_lines(ev, ["event_id", "event_ts", "event_value", "order_id", "order_status",
+                                  "order_restaurant_id", "order_active_from", "order_ts"])
 
     @cached_property
     def lines_with_open_product(self) -> DataFrame:
@@ -383,13 +384,23 @@ class Model:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        orders = self.dim_orders.select("order_key", "order_status", "restaurant_id",
-                                        "restaurant_active_from", "ts")
+        """Fact lines with their order's status, restaurant version and time, which the
+        match of event and order already found."""
+        return self.product_sales_lines.drop("product_id", "count")
+
+    @cached_property
+    def product_sales_lines(self) -> DataFrame:
+        """The sales lines with their product and quantity."""
+        lines = self.lines_with_open_product.where(F.col("product_active_from").isNotNull()).select(
+            "event_id", "line_no", F.col("order_id").alias("order_key"), "order_status",
+            F.col("order_restaurant_id").alias("restaurant_id"),
+            F.col("order_active_from").alias("restaurant_active_from"), F.col("order_ts").alias("ts"),
+            F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant", "product_id",
+            F.col("quantity").alias("count"))
         names = self.restaurant_versions.select(
             "restaurant_id", F.col("active_from").alias("restaurant_active_from"), "restaurant_name")
-        return (self.fact.join(orders, "order_key")
-                .join(names, ["restaurant_id", "restaurant_active_from"], "left")
-                .select("event_id", "line_no", "order_key", "order_status", "restaurant_id",
-                        "restaurant_active_from", "restaurant_name", "ts",
-                        F.to_date("ts").alias("settlement_date"), "total_sum", "bonus_payment",
-                        "bonus_grant"))
+        return lines.join(names, ["restaurant_id", "restaurant_active_from"], "left").select(
+            "event_id", "line_no", "order_key", "order_status", "restaurant_id",
+            "restaurant_active_from", "restaurant_name", "ts",
+            F.to_date("ts").alias("settlement_date"), "total_sum", "bonus_payment", "bonus_grant",
+            "product_id", "count")

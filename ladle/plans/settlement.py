@@ -115,18 +115,42 @@ class OverlappingWindow(ValueError):
     """An additive refresh would count days that were already added."""
 
 
-def additive_refresh(stored: DataFrame, sales_lines: DataFrame, applied_until: dt.date,
-                     since: dt.date, today: dt.date) -> DataFrame:
-    """Add the measures of days since <= d < today onto the stored rows.
+class AdditiveReport:
+    """A settlement report that grows by whole windows of closed days.
 
-    ``applied_until`` is the end of the last window already added; a window
-    starting before it would add days twice and is refused.
+    The windows already added are stored with the report and committed together,
+    so a window that would add days twice is refused in any later session, and a
+    run stopped before its commit leaves neither.
     """
-    if since < applied_until:
-        raise OverlappingWindow(f"window from {since} overlaps days added up to {applied_until}")
-    delta = build_settlement(sales_lines, today, since=since)
-    return additive_merge(stored, delta, SETTLEMENT_KEY, add=MEASURES,
-                          overwrite=["restaurant_name"]).select(*SETTLEMENT_COLUMNS)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.store = spark, StateStore(spark, folder)
+
+    def add(self, sales_lines: DataFrame, since: dt.date | None, until: dt.date) -> DataFrame:
+        """Add the measures of days since <= d < until onto the stored rows; None: from the first day."""
+        first = since or dt.date.min
+        if first >= until:
+            raise ValueError(f"window from {first} to {until} holds no day")
+        windows, stored = self.store.get("windows"), self.store.get("report")
+        if windows is not None:
+            clash = windows.where((F.col("since") < date_literal(until))
+                                  & (F.col("until") > date_literal(first))).first()
+            if clash:
+                raise OverlappingWindow(f"days {first} to {until} overlap {clash.since} to {clash.until}, "
+                                        "which the report already holds")
+        fresh = build_settlement(sales_lines, until, since=since).select(*SETTLEMENT_COLUMNS)
+        merged = fresh if stored is None else additive_merge(
+            stored, fresh, SETTLEMENT_KEY, add=MEASURES, overwrite=["restaurant_name"])
+        window = self.spark.createDataFrame([(first, until)], "since date, until date")
+        report = self.store.save("report", merged.select(*SETTLEMENT_COLUMNS), defer=True)
+        self.store.save("windows", window if windows is None else windows.unionByName(window), defer=True)
+        self.store.commit()
+        return report
+
+    def cursor(self) -> dt.date | None:
+        """The end of the latest window added; None before the first."""
+        windows = self.store.get("windows")
+        return None if windows is None else windows.agg(F.max("until")).first()[0]
 
 
 def monthly_revenue(settlement: DataFrame) -> DataFrame:
@@ -142,12 +166,11 @@ def monthly_revenue(settlement: DataFrame) -> DataFrame:
         amount(F.sum("restaurant_reward_sum")).alias("restaurant_reward_sum"))
 
 
-def sales_ranking(sales_lines: DataFrame, fact: DataFrame, top: int = 10) -> DataFrame:
+def sales_ranking(sales_lines: DataFrame, top: int = 10) -> DataFrame:
     """Each restaurant-month's ``top`` products by revenue (product_id breaks ties;
     NULL revenue ranks last).  Lines are aggregated per product first, so the
     ranking window sees one row per product, however hot the restaurant."""
-    lines = (sales_lines.where(F.col("order_status") == F.lit(CLOSED))
-             .join(fact.select("event_id", "line_no", "product_id", "count"), ["event_id", "line_no"]))
+    lines = sales_lines.where(F.col("order_status") == F.lit(CLOSED))
     per_product = lines.groupBy("restaurant_id", F.year("ts").cast("int").alias("year"),
                                 F.month("ts").cast("int").alias("month"), "product_id").agg(
         amount(F.sum("total_sum")).alias("revenue"), F.sum("count").cast("long").alias("quantity"))
@@ -276,14 +299,9 @@ def settlement_additive_refresh(spark: SparkSession, source_dir: str,
     """Report stored at ``prior``, then the days prior <= d < today added onto it
     the source system's way (late data for earlier days stays uncounted)."""
     src = Sources(spark, source_dir)
-    store = StateStore(spark, new_state_dir(spark, "settlement_additive_refresh"))
-    stored = store.save("report", build_settlement(Model(_seen_by_settlement(src, prior)).sales_lines,
-                                                   prior))
-    merged = additive_refresh(stored, Model(src).sales_lines, applied_until=prior, since=prior,
-                              today=today)
-    out = store.save("report", merged)
-    store.save("window", spark.createDataFrame([(prior, today)], "since date, until date"))
-    return out
+    report = AdditiveReport(spark, new_state_dir(spark, "settlement_additive_refresh"))
+    report.add(Model(_seen_by_settlement(src, prior)).sales_lines, None, prior)
+    return report.add(Model(src).sales_lines, report.cursor(), today)
 
 
 def restaurant_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,8 +311,7 @@ def restaurant_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 def product_sales_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten products by revenue per restaurant and month."""
-    m = Model(Sources(spark, source_dir))
-    return sales_ranking(m.sales_lines, m.fact)
+    return sales_ranking(Model(Sources(spark, source_dir)).product_sales_lines)
 
 
 def bonus_liability_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

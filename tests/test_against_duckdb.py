@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ladle.plans import audits, cursors, dimensions, duckdb_sql, ledger, settlement, staging
+from ladle.plans import audits, controls, cursors, dimensions, duckdb_sql, ledger, settlement, staging
 from tests.compare import diff
 from tests.conftest import data_root
 
@@ -19,6 +19,7 @@ QUERIES = {
     "courier_monthly_performance": ledger.courier_monthly_performance,
     "settlement_report": settlement.settlement_report,
     "sales_lines_enriched": settlement.sales_lines_enriched,
+    "sales_control_totals": controls.sales_control_totals,
     "restaurant_monthly_revenue": settlement.restaurant_monthly_revenue,
     "product_sales_ranking": settlement.product_sales_ranking,
     "bonus_liability_by_month": settlement.bonus_liability_by_month,

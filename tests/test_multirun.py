@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ladle.operators.store import StateStore
 from ladle.plans import ledger, settlement, warehouse
-from ladle.plans.model import build_dim_products
+from ladle.plans.model import Model, build_dim_products
 from ladle.sources.tables import SOURCE_SCHEMAS, Sources, read_source
 
 
@@ -27,17 +27,29 @@ def test_settlement_refresh_equals_full_build(spark, sf0001):
     assert _same(refreshed, settlement.settlement_report(spark, sf0001))
 
 
-def test_additive_refresh_keeps_old_days_and_refuses_overlap(spark, sf0001):
+def test_additive_refresh_keeps_old_days(spark, sf0001):
     merged = settlement.settlement_additive_refresh(spark, sf0001)
     full = settlement.settlement_report(spark, sf0001)
     later = F.col("settlement_date") >= F.lit(dt.date(2024, 4, 1))
     assert _same(merged.where(later), full.where(later))
-    try:
-        settlement.additive_refresh(merged, full, applied_until=dt.date(2024, 7, 1),
-                                    since=dt.date(2024, 6, 1), today=dt.date(2024, 7, 1))
-        raise AssertionError("an overlapping window was added")
-    except settlement.OverlappingWindow:
-        pass
+
+
+def test_additive_report_refuses_added_days_in_any_session(spark):
+    """Made-up orders of two days, added in windows by sessions that share only the folder."""
+    lines = Model(Sources(spark, _made_up_sources(spark))).sales_lines
+    folder, day = tempfile.mkdtemp(prefix="ladle-additive-"), lambda d: dt.date(2024, 1, d)
+    open_report = lambda: settlement.AdditiveReport(spark, folder)
+    assert open_report().cursor() is None
+    first = open_report().add(lines, None, day(3))
+    assert _same(first, settlement.build_settlement(lines, day(3)))
+    for since, until in ((None, day(2)), (day(2), day(9)), (None, day(20)), (day(2), day(3))):
+        with pytest.raises(settlement.OverlappingWindow):
+            open_report().add(lines, since, until)
+    with pytest.raises(ValueError):
+        open_report().add(lines, day(9), day(9))
+    assert open_report().cursor() == day(3)
+    whole = open_report().add(lines, day(3), day(20))
+    assert _same(whole, settlement.build_settlement(lines, day(20))) and open_report().cursor() == day(20)
 
 
 def test_ledger_refresh_replaces_window_and_is_idempotent(spark, sf0001):
@@ -45,7 +57,6 @@ def test_ledger_refresh_replaces_window_and_is_idempotent(spark, sf0001):
     full = ledger.courier_ledger(spark, sf0001)
     window = (F.col("settlement_year") * 12 + F.col("settlement_month")) >= 2024 * 12 + 5
     assert _same(out.where(window), full.where(window))
-    from ladle.plans.model import Model
     m = Model(Sources(spark, sf0001))
     again = ledger.refresh_ledger(out, m.courier_orders, m.couriers, dt.date(2024, 6, 20))
     assert _same(again, out)
@@ -124,7 +135,6 @@ def test_settlement_window_log_accounts_for_the_refresh(spark, folder):
     log = settlement.settlement_window_log(spark, src, prior, today)
     refreshed = settlement.settlement_refresh(spark, src, prior, today)
     seen = settlement._seen_by_settlement(Sources(spark, src), prior)
-    from ladle.plans.model import Model
     stored = settlement.build_settlement(Model(seen).sales_lines, prior)
     totals = log.agg(F.sum("rows_replaced"), F.sum("rows_written"),
                      F.sum("total_replaced"), F.sum("total_written")).first()
