@@ -77,7 +77,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     kind = rows.schema["key"].dataType.simpleString()
     return settle(map_batches(
         rows, segment, f"keys array<{kind}>, n_docs long, n_terms long, terms array<long>, docs array<int>, "
-        "lengths binary, most binary, shortest binary, places binary, counts binary", SEGMENT_BYTES), "term-index")
+        "lengths binary, most binary, shortest binary, places binary, counts binary", SEGMENT_BYTES), "term-index", group_rows=1)
 
 
 def share(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -27,14 +27,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Cuts lineage, so a lost executor costs no recomputation of earlier steps,
-    and gives the planner the table's true size for later joins.
+    and gives the planner the table's true size for later joins.  Tasks hold a row
+    group at a time when they write and read; ``group_rows`` bounds it for tables
+    whose rows are megabytes each.
     """
     path = f"{work_folder(df.sparkSession, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

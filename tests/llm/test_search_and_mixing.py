@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,14 @@ def test_search_skips_nothing_that_ranks(spark, monkeypatch):
     assert found(lexical_search.search(index, queries, 10)) == ranked(docs.collect(), queries.collect(), 10)
 
 
+def test_index_is_read_a_segment_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SEGMENT_BYTES", 1 << 12)
+    index = lexical_search.build_index(documents(spark, [prose(i, 60) for i in range(100)]).coalesce(1))
+    stored = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in index.inputFiles()]
+    assert sum(f.num_rows for f in stored) > 5
+    assert all(f.num_row_groups == f.num_rows for f in stored)
+
+
 def test_search_of_odd_rows(spark):
     docs = odd_documents(spark)
     queries = spark.createDataFrame([(1, "one two same"), (1, "one two same"), (1, "key"), (2, None), (None, "no text é́"),
