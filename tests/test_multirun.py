@@ -128,6 +128,20 @@ def test_daily_replay_matches_a_day_by_day_loop(spark):
     assert [r["event_id"] for r in pending] == [12]
 
 
+def test_held_events_load_without_the_events_of_earlier_runs(spark):
+    src = Sources(spark, _made_up_sources(spark))
+    store = StateStore(spark, tempfile.mkdtemp(prefix="ladle-held-"))
+    loader = warehouse.FactLoader(store)
+    early = src.seen_before(dt.datetime(2024, 1, 3))
+    loader.run(early, early.outbox)
+    assert store.get("fact").count() == 0 and store.get("pending").count() == 2
+    later = src.override(outbox=src.outbox.limit(0))
+    loader.run(later, later.outbox)
+    loader.run(later, later.outbox)
+    assert sorted(r["event_id"] for r in store.get("fact").collect()) == [10, 10, 11, 11]
+    assert store.get("pending").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_settlement_window_log_accounts_for_the_refresh(spark, folder):
     src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
