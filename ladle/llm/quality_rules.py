@@ -123,7 +123,9 @@ def cutoffs(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), prior
             return middle, F.greatest(fence.reach * (upper - middle), F.lit(fence.least))
 
         (middle, room), (middle_all, room_all) = at(measure), at(f"{measure}_all")
-        blended = (F.col("n") * (middle + room) + prior * (middle_all + room_all)) / (F.col("n") + prior)
+        # In this form, equal fences blend to exactly their value, which a text may have.
+        fence_all = middle_all + room_all
+        blended = fence_all + (middle + room - fence_all) * F.col("n") / (F.col("n") + prior)
         return F.least(blended, middle_all + 2 * room_all)
 
     joined = own.join(whole.withColumnRenamed("lang", "lang_all"), F.col("lang").eqNullSafe(F.col("lang_all")))
