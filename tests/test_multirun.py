@@ -68,6 +68,22 @@ def test_menu_replay_equals_one_load(spark, sf0001):
     assert _same(replayed, whole)
 
 
+def test_menu_history_adds_only_what_a_run_touches(spark):
+    """Made-up menus: two restaurants on the first day, one of them on later days."""
+    history = warehouse.MenuHistory(spark, tempfile.mkdtemp(prefix="ladle-menus-"))
+    t, soup, tea = lambda d: dt.datetime(2024, 1, d), ("p1", "Soup", D("3.00")), ("p2", "Tea", D("1.00"))
+    days = [[("r1", "Cafe", t(1), [soup, tea]), ("r2", "Bar", t(1), [tea])],
+            [("r1", "Cafe", t(2), [soup])], [("r1", "Cafe", t(3), [soup, tea])]]
+    added, stored = [], 0
+    for rows in [*days, days[2]]:
+        history.run(spark.createDataFrame(rows, SOURCE_SCHEMAS["restaurant_docs"]), 3)
+        added.append(spark.read.parquet(history.log).count() - stored)
+        stored += added[-1]
+    assert added == [3, 2, 2, 2]
+    whole = spark.createDataFrame(sum(days, []), SOURCE_SCHEMAS["restaurant_docs"])
+    assert _same(history.versions(), build_dim_products(whole).drop("id"))
+
+
 def _write(spark, folder, name, rows):
     spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).coalesce(1).write.parquet(
         os.path.join(folder, name + ".parquet"))
