@@ -38,3 +38,12 @@ def test_payloads_are_parsed_once_and_not_in_the_scan(spark, sf001):
     assert plan.count("parseJson") == 1, plan
     scan_side = [line for line in plan.splitlines() if "Filter" in line and "event_type" in line]
     assert scan_side and all("parseJson" not in line for line in scan_side)
+
+
+def _broadcast(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+
+
+@pytest.mark.parametrize("key", ["order_id", "user_id"])
+def test_pending_list_broadcasts_no_growing_table(spark, sf001, key):
+    assert not [j for j in _broadcast(_plan(dimensions.pending_bonus_events(spark, sf001))) if key in j]
