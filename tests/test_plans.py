@@ -3,9 +3,12 @@ filters reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from ladle.plans import cursors, dimensions, ledger, settlement
+from ladle.plans import cursors, dimensions, ledger, settlement, warehouse
+from ladle.sources.tables import Sources
 
 
 def _plan(df) -> str:
@@ -47,3 +50,8 @@ def _broadcast(plan: str) -> list[str]:
 @pytest.mark.parametrize("key", ["order_id", "user_id"])
 def test_pending_list_broadcasts_no_growing_table(spark, sf001, key):
     assert not [j for j in _broadcast(_plan(dimensions.pending_bonus_events(spark, sf001))) if key in j]
+
+
+def test_first_load_days_broadcast_no_growing_table(spark, sf001):
+    joins = _broadcast(_plan(warehouse.first_load_days(Sources(spark, sf001), dt.date(2024, 7, 1))))
+    assert not [j for j in joins if "user_id" in j or "event_id" in j or "order_id" in j]
