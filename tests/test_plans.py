@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from ladle.plans import cursors, dimensions, ledger, settlement, warehouse
+from ladle.plans import controls, cursors, dimensions, ledger, settlement, warehouse
 from ladle.sources.tables import Sources
 
 
@@ -55,3 +55,8 @@ def test_pending_list_broadcasts_no_growing_table(spark, sf001, key):
 def test_first_load_days_broadcast_no_growing_table(spark, sf001):
     joins = _broadcast(_plan(warehouse.first_load_days(Sources(spark, sf001), dt.date(2024, 7, 1))))
     assert not [j for j in joins if "user_id" in j or "event_id" in j or "order_id" in j]
+
+
+def test_control_totals_broadcast_no_growing_table(spark, sf001):
+    joins = _broadcast(_plan(controls.sales_control_totals(spark, sf001)))
+    assert not [j for j in joins if "user_id" in j or "order_id" in j or "product_id" in j]
