@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ladle.functions.calendar import date_literal
 from ladle.functions.money import amount, processing_fee, restaurant_reward
-from ladle.operators.latest import ORDER_VERSION_RANK, latest_order_versions
+from ladle.operators.latest import ORDER_VERSION_RANK, latest_order_headers, latest_order_versions
 from ladle.operators.store import StateStore
 from ladle.plans.model import Model, explode_lines, resolved_final_orders, version_at
 from ladle.schemas import CLOSED
@@ -80,7 +80,7 @@ def event_sales(arrived: Sources) -> DataFrame:
 
 def settled(sold: DataFrame, orders: DataFrame, arrived: Sources) -> DataFrame:
     """What orders add to the mart: a row per closed order that has lines, with the mart's key."""
-    final, _ = resolved_final_orders(orders, arrived.user_docs, arrived.restaurant_docs)
+    final, _ = resolved_final_orders(latest_order_headers(orders), arrived.user_docs, arrived.restaurant_docs)
     versions = Model(arrived).restaurant_versions
     closed = version_at(final.where((F.col("order_status") == CLOSED) & F.col("ts").isNotNull()), versions)
     names = versions.select("restaurant_id", F.col("active_from").alias("restaurant_active_from"), "restaurant_name")

@@ -158,6 +158,14 @@ def test_held_events_load_without_the_events_of_earlier_runs(spark):
     assert store.get("pending").count() == 0
 
 
+def test_only_payloads_of_events_that_do_not_load_are_stored_again(spark):
+    src, root = Sources(spark, _made_up_sources(spark)), tempfile.mkdtemp(prefix="ladle-payloads-")
+    warehouse.FactLoader(StateStore(spark, root)).run(src, src.outbox)
+    kept = [spark.read.parquet(os.path.join(root, "_kept", t)) for t in os.listdir(os.path.join(root, "_kept"))]
+    payloads = [t for t in kept if "event_value" in t.columns]
+    assert [[r.event_id for r in t.collect()] for t in payloads] == [[12]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_settlement_window_log_accounts_for_the_refresh(spark, folder):
     src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
