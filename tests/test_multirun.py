@@ -166,6 +166,14 @@ def test_only_payloads_of_events_that_do_not_load_are_stored_again(spark):
     assert [[r.event_id for r in t.collect()] for t in payloads] == [[12]]
 
 
+def test_differing_rows_counts_repeats_and_tells_nulls_apart(spark):
+    rows = lambda *r: spark.createDataFrame(r, "a string, b string")
+    left, right = rows(("x", None), ("y", "z"), ("y", "z")), rows((None, "x"), ("y", "z"))
+    assert warehouse.differing_rows(left, right) == (3, 2, 3)
+    assert warehouse.differing_rows(left, left) == (3, 3, 0)
+    assert warehouse.differing_rows(left.limit(0), left.limit(0)) == (0, 0, 0)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_settlement_window_log_accounts_for_the_refresh(spark, folder):
     src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
