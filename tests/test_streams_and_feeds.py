@@ -53,6 +53,20 @@ def test_outbox_stream_restart_and_replay(spark, sf0001):
     assert ingest.read_staged(spark, os.path.join(root, "stg_outbox")).count() <= whole.count()
 
 
+def test_small_files_share_a_batch_and_batches_do_not_change_the_result(spark, sf0001, tmp_path, monkeypatch):
+    feed = read_source(spark, sf0001, "delivery_feed")
+    feed.repartition(5).write.parquet(str(tmp_path / "in" / "delivery_feed.parquet"))
+    batches = lambda root: [d for d in os.listdir(f"{root}/stg_deliveries") if d.startswith(ingest.BATCH_COL)]
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    whole = ingest.ingest_deliveries(spark, str(tmp_path / "in"), one)
+    stream = ingest.table_stream
+    monkeypatch.setattr(ingest, "table_stream", lambda *a: stream(*a, bytes_per_batch=1))
+    parts = ingest.ingest_deliveries(spark, str(tmp_path / "in"), many)
+    assert len(batches(one)) == 1 and len(batches(many)) == 5
+    ids = lambda df: sorted(r.delivery_id for r in df.select("delivery_id").collect())
+    assert ids(whole) == ids(parts) == ids(feed.distinct().select("delivery_id").distinct())
+
+
 def _pages(folder, records, size):
     os.makedirs(folder, exist_ok=True)
     for start in range(0, len(records) + 4 * size, size):
