@@ -11,17 +11,19 @@ orders never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ladle.functions.calendar import micros_between, minutes_between
 from ladle.functions.money import (amount, courier_reward, pick_tier, processing_fee,
                                    tier_index, tier_payout, tier_share)
 from ladle.operators.incremental import from_previous_month, previous_month_start
+from ladle.operators.latest import latest_order_headers, latest_per_key
 from ladle.operators.merge import replace_window
 from ladle.operators.store import StateStore
-from ladle.plans.model import Model
-from ladle.schemas import AMOUNT, PAYOUT_TIERS
+from ladle.plans.model import Model, staged_deliveries
+from ladle.schemas import AMOUNT, FINAL_STATUSES, PAYOUT_TIERS
 from ladle.session import new_state_dir
 from ladle.sources.tables import Sources
 
@@ -68,6 +70,34 @@ def build_ledger(courier_orders: DataFrame, couriers: DataFrame,
     return ledger.join(names, "courier_id", "left").select(*LEDGER_COLUMNS)
 
 
+def order_states(order_docs: DataFrame, seen_on: Callable[[str], Column]) -> DataFrame:
+    """The orders as each run found them that saw a new version of them, with its day ``seen_on``."""
+    return latest_order_headers(order_docs.withColumn("seen_on", seen_on("update_ts")), "seen_on")
+
+
+def orders_at_closing(src: Sources, seen_on: Callable[[str], Column], closing: Column, users: DataFrame,
+                      restaurants: DataFrame) -> DataFrame:
+    """The couriers' orders of many runs in one pass, each as the run of the day ``closing`` saw it.
+
+    ``seen_on`` gives the day of the first run that sees a row from the column of its
+    arrival, ``closing`` the run that counts for an order from its time ``ts``; without one
+    the order is left out.  ``users`` and ``restaurants`` hold the known ids and their ``seen_on``.
+    """
+    following = F.lead("seen_on").over(Window.partitionBy("order_key").orderBy("seen_on"))
+    orders = order_states(src.order_docs, seen_on).withColumns({"closing": closing, "following": following}).where(
+        F.col("order_status").isin(*FINAL_STATUSES) & (F.col("seen_on") <= F.col("closing"))
+        & (F.col("following").isNull() | (F.col("following") > F.col("closing")))).drop("seen_on")
+    in_time = F.col("seen_on") <= F.col("closing")
+    orders = orders.join(users.hint("merge"), "user_id").where(in_time).drop("seen_on")
+    orders = orders.join(restaurants, "restaurant_id").where(in_time).select("order_key", "closing", "ts")
+    deliveries = staged_deliveries(src.delivery_feed, "fetched_at").select(
+        F.col("order_id").alias("order_key"), "delivery_ts", "delivery_id", "courier_id", "rate", "sum", "tip_sum",
+        seen_on("fetched_at").alias("seen_on"))
+    chosen = latest_per_key(orders.join(deliveries.hint("merge"), "order_key").where(in_time), ["order_key", "closing"],
+                            [F.col("delivery_ts"), F.col("delivery_id")], keep=["courier_id", "rate", "sum", "tip_sum", "ts"])
+    return chosen.join(src.courier_feed.select(F.col("_id").alias("courier_id")), "courier_id", "left_semi")
+
+
 def build_payout_audit(courier_orders: DataFrame, couriers: DataFrame,
                        tiers=PAYOUT_TIERS) -> DataFrame:
     """Per courier and month, the payout under the specified tier rule next to

@@ -68,11 +68,15 @@ def _moves(rows: DataFrame, keys: list[str]) -> DataFrame:
     return _added(rows, keys, MEASURES).where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in MEASURES]))
 
 
-def event_sales(arrived: Sources) -> DataFrame:
+def listed_products(src: Sources) -> DataFrame:
+    """The products on the restaurants' open menus."""
+    return Model(src).open_products.select("restaurant_id", "product_id")
+
+
+def event_sales(arrived: Sources, listed: DataFrame) -> DataFrame:
     """Lines and amounts of the events, per order, buyer and restaurant that lists the products."""
     m = Model(arrived)
     lines = explode_lines(m.resolved_events.where("user_resolved"), ["order_id", "order_user_id"])
-    listed = m.open_products.select("restaurant_id", "product_id")
     return lines.join(listed, "product_id").groupBy(*BUYER).agg(
         F.count(F.lit(1)).alias("lines"), *[F.count(c).alias(f"{s}_values") for s, c in SUMS.items()],
         *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(s) for s, c in SUMS.items()])
@@ -106,15 +110,17 @@ class SettlementBook:
         stored = self.store.get("window")
         return None if stored is None else tuple(stored.first())
 
-    def refresh(self, arrived: Sources, today: dt.date) -> None:
+    def refresh(self, arrived: Sources, today: dt.date, listed: DataFrame | None = None) -> None:
         """Enter what arrived since the last refresh: ``arrived`` has only new rows in
-        order_docs and outbox.  A refresh that was applied already changes nothing."""
+        order_docs and outbox.  ``listed`` may supply its :func:`listed_products`.
+        A refresh that was applied already changes nothing."""
         last = self.window()
         if last is not None and today <= last[1]:
             return
         s = self.store
         sold, orders, entries = (self._before(today, table) for table in ("sold", "orders", "entries"))
-        new_sold = s.save(f"sold-{today}", event_sales(arrived), defer=True)
+        new_sold = s.save(f"sold-{today}", event_sales(
+            arrived, listed_products(arrived) if listed is None else listed), defer=True)
         rank = list(dict.fromkeys(c.split(".")[0] for c in ORDER_VERSION_RANK))
         new_orders = s.save(f"orders-{today}", latest_order_versions(arrived.order_docs, keep=rank), defer=True)
         if sold is None:

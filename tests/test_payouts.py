@@ -62,3 +62,13 @@ def test_payment_files_follow_one_another_in_payee_order(spark, sf001):
     files = sorted(glob.glob(f"{root}/payments/paid-*/*/part-*.parquet"))
     payees = [(r["payee_type"], r["payee_id"]) for f in files for r in pq.read_table(f).to_pylist()]
     assert len(files) > 1 and len(payees) > 20 and payees == sorted(payees)
+
+
+def test_a_run_reads_only_what_arrived_since_the_last(spark, monkeypatch):
+    """Made-up orders and events of January, which the run of February takes."""
+    read, plan = {}, lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(PayoutRuns, "run", lambda _, seen, arrived, day, *shared: read.update(
+        {day.month: [(t.count(), "PartitionFilters: [isnotnull(run_day" in plan(t)) for t in (arrived.outbox, arrived.order_docs)]}))
+    monkeypatch.setattr(PayoutRuns, "payments", lambda _: None)
+    monthly_payout_run(spark, _made_up_sources(spark), dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    assert read == {1: [(0, True)] * 2, 2: [(4, True), (5, True)], 3: [(0, True)] * 2}
